@@ -65,16 +65,21 @@ def windowed_rsi_column(closes: Column, period: int) -> Column:
 
 def rsi_lookback(stored: DataFrame, period: int = 14, lookback: int = 28,
                  keys: Sequence[str] = SERIES, order: str = "open_time",
-                 column: str = "close") -> DataFrame:
+                 column: str = "close", keep: Sequence[str] = ()) -> DataFrame:
     """RSI of every candle over only the newest ``lookback`` closes up to it.
 
     This is the value a poll of ``lookback + 2`` candles computes: 28 replays
-    what an alert saw, 15 what finally stays stored.
+    what an alert saw, 15 what finally stays stored.  With ``keep`` given,
+    every candle with a close is returned with those columns, and ``rsi`` is
+    NULL where the window gives none.
     """
     keys = list(keys)
-    t = trailing(_present_closes(stored, keys, order, column), keys, order, [column], k=lookback)
+    base = stored.filter(~is_missing(column)).select(*keys, order, column,
+                                                      *[c for c in keep if c not in (column, order)])
+    t = trailing(base, keys, order, [column], k=lookback)
     rsi = windowed_rsi_column(_values(column), period)
-    return t.select(*keys, order, rsi.alias("rsi")).filter(F.col("rsi").isNotNull())
+    out = t.select(*keys, order, *[c for c in keep if c != order], rsi.alias("rsi"))
+    return out if keep else out.filter(F.col("rsi").isNotNull())
 
 
 def _wilder(stored: DataFrame, period: int, keys, order, column, seed_first: bool) -> DataFrame:
@@ -215,3 +220,80 @@ def price_quantiles(stored: DataFrame, quantiles: Sequence[float] = (0.25, 0.5,
     qs = F.percentile(nan_to_null(column), F.array(*[F.lit(float(q)) for q in quantiles]))
     agg = stored.groupBy(*keys).agg(qs.alias("_q"))
     return agg.select(*keys, *[F.bround(F.col("_q")[i], 4).alias(lab) for i, lab in enumerate(labels)])
+
+
+def indicator_panel(stored: DataFrame, period: int = 14, bb_window: int = 20, bb_width: float = 2.0,
+                    min_window: int = 20, keys: Sequence[str] = SERIES,
+                    order: str = "open_time") -> DataFrame:
+    """Every indicator for every stored candle, NULL where an indicator has no value.
+
+    Three scans cover all columns: one over every candle (returns, rolling
+    minimum), one over candles with a close (Bollinger bands and both RSI
+    recursions share its positions and chunks), one over candles with a full
+    high/low/close (ADX).
+    """
+    keys = list(keys)
+    key = [*keys, order]
+    k_all = max(2, min_window)
+    a = trailing(stored.select(*key, "close"), keys, order, ["close"], k=k_all)
+    closes_all = _values("close")
+    prev = F.element_at(closes_all, -2)
+    window_vals = F.slice(closes_all, F.greatest(F.size(closes_all) - min_window + 1, F.lit(1)), min_window)
+    complete = (F.size(window_vals) == min_window) & \
+        ~F.exists(window_vals, lambda x: x.isNull() | F.isnan(x))
+    a = a.select(*key, "close",
+                 F.when(F.size(closes_all) >= 2, safe_log_ratio(F.col("close"), prev)).alias("returns"),
+                 F.coalesce(complete & (F.col("close") == F.array_min(window_vals)),
+                            F.lit(False)).alias("is_local_min"))
+
+    k_b = max(2, bb_window)
+    b = trailing(_present_closes(stored, keys, order), keys, order, ["close"], k=k_b)
+    vals = F.slice(_values("close"), F.greatest(F.size(_values("close")) - bb_window + 1, F.lit(1)), bb_window)
+    full = F.size(vals) == bb_window
+    b = b.withColumn("_mean", F.when(full, F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x) / bb_window))
+    var = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + (x - F.col("_mean")) * (x - F.col("_mean"))) / bb_window
+    b = b.withColumn("_sd", F.sqrt(var))
+    d = F.col("close") - previous("_trail", "close")
+    gain, loss = F.greatest(d, F.lit(0.0)), F.greatest(-d, F.lit(0.0))
+    pos = F.col("_pos")
+    seeded = {"_g": F.when(pos == 1, gain * period).when(pos >= 2, gain),
+              "_l": F.when(pos == 1, loss * period).when(pos >= 2, loss),
+              "_gz": F.when(pos >= 1, gain), "_lz": F.when(pos >= 1, loss)}
+    b = ema(b, keys, order, seeded, decay=1.0 - 1.0 / period, gain=1.0 / period)
+    tot = F.col("_g") + F.col("_l")
+    b = b.select(*key,
+                 F.when((pos >= period) & (tot > 0), F.lit(100.0) * F.col("_g") / tot).alias("rsi"),
+                 F.when(pos >= period - 1,
+                        F.when(F.col("_lz") == 0, F.lit(100.0))
+                         .otherwise(F.lit(100.0) * F.col("_gz") / (F.col("_gz") + F.col("_lz")))).alias("rsi_lib"),
+                 F.when(full, F.col("_mean") + bb_width * F.col("_sd")).alias("bb_upper"),
+                 F.when(full, F.col("_mean") - bb_width * F.col("_sd")).alias("bb_lower"))
+    c = adx(stored, period, keys, order)
+    out = a.join(b, key, "left").join(c, key, "left")
+    return out.select(*key, "close", "returns", "rsi", "rsi_lib", "adx", "plus_di", "minus_di",
+                      "bb_upper", "bb_lower", "is_local_min")
+
+
+def rsi_window_drift(stored: DataFrame, period: int = 14, lookback: int = 28,
+                     keys: Sequence[str] = SERIES, order: str = "open_time") -> DataFrame:
+    """Poll-window RSI against full-history RSI for every candle that has both.
+
+    One scan gives both: the trailing window feeds the windowed fold and the
+    same positions feed the full-history recursion.
+    """
+    keys = list(keys)
+    t = trailing(_present_closes(stored, keys, order), keys, order, ["close"], k=lookback)
+    t = t.withColumn("rsi_28", windowed_rsi_column(_values("close"), period))
+    d = F.col("close") - previous("_trail", "close")
+    gain, loss = F.greatest(d, F.lit(0.0)), F.greatest(-d, F.lit(0.0))
+    pos = F.col("_pos")
+    e = ema(t, keys, order, {"_g": F.when(pos == 1, gain * period).when(pos >= 2, gain),
+                             "_l": F.when(pos == 1, loss * period).when(pos >= 2, loss)},
+            decay=1.0 - 1.0 / period, gain=1.0 / period)
+    tot = F.col("_g") + F.col("_l")
+    e = e.withColumn("rsi_full", F.when((pos >= period) & (tot > 0), F.lit(100.0) * F.col("_g") / tot))
+    e = e.filter(F.col("rsi_28").isNotNull() & F.col("rsi_full").isNotNull())
+    return e.select(*keys, order, "rsi_28", "rsi_full",
+                    (F.col("rsi_28") - F.col("rsi_full")).alias("drift"),
+                    (F.col("rsi_28") < 30).alias("oversold_28"),
+                    (F.col("rsi_full") < 30).alias("oversold_full"))
