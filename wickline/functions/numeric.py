@@ -26,3 +26,35 @@ def safe_log_ratio(num, den) -> Column:
     num, den = col_of(num), col_of(den)
     ratio = F.try_divide(nan_to_null(num), nan_to_null(den))
     return F.when(ratio > 0, F.log(ratio))
+
+
+def scaled_round(x: Column, places: int) -> tuple[Column, Column]:
+    """Sign-free scaled integer of |x| rounded to ``places`` decimals, and |x| < 0 flag.
+
+    The rounding is that of the exact binary value of the double, ties to
+    even, as Python's ``round`` and ``format`` do.  Java's formatter and
+    Spark's ``round`` round the shortest decimal form instead, so 2.675 (really
+    2.67499999...) would become 2.68.  The comparison with the half-way point
+    is exact: |x| is split into two halves of at most 27 bits (Veltkamp), whose
+    products with 10^places stay exact in a double for places <= 6.
+    """
+    if not 0 <= places <= 6:
+        raise ValueError("places must lie in 0..6")
+    scale = float(10 ** places)
+    ax = F.abs(x)
+    k = F.floor(ax * scale)
+    c = ax * 134217729.0
+    hi = c - (c - ax)
+    lo = ax - hi
+    diff = (hi * scale - (k.cast("double") + 0.5)) + lo * scale
+    up = (diff > 0) | ((diff == 0) & (F.pmod(k, F.lit(2)) == 1))
+    return (k + F.when(up, 1).otherwise(0)).cast("long"), x < 0
+
+
+def round_exact(c, places: int) -> Column:
+    """Round a double to ``places`` decimals the way Python's ``round`` does."""
+    x = col_of(c)
+    scaled, negative = scaled_round(x, places)
+    value = scaled.cast("double") / float(10 ** places)
+    value = F.when(negative, -value).otherwise(value)
+    return F.when(x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")), x).otherwise(value)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wickline.functions.numeric import col_of
+from wickline.functions.numeric import scaled_round, col_of
 
 ALERT_PREFIX = "⚠️ RSI "  # warning sign, then the word RSI
 RSI_UNDER_30 = "RSI_UNDER_30"
@@ -26,22 +26,11 @@ def fixed2(x) -> Column:
     """``x`` as text with exactly two decimals, correctly rounded.
 
     The result is the decimal nearest to the exact binary value of the double,
-    ties to even, the way Python's ``format(x, '.2f')`` prints.  Java's
-    formatter rounds the shortest decimal form instead (2.675 -> 2.68), so the
-    comparison with the half-way point is done exactly: ``x`` is split into
-    two halves of 26 bits whose products with 100 are exact.
+    ties to even, the way Python's ``format(x, '.2f')`` prints it.
     """
     x = col_of(x)
-    ax = F.abs(x)
-    k = F.floor(ax * 100.0)                       # candidate lower hundredth
-    c = ax * 134217729.0                          # 2^27 + 1: Veltkamp split
-    hi = c - (c - ax)
-    lo = ax - hi
-    half = k.cast("double") + 0.5
-    diff = (hi * 100.0 - half) + lo * 100.0       # sign of 100*|x| - (k + 1/2)
-    up = (diff > 0) | ((diff == 0) & (F.pmod(k, F.lit(2)) == 1))
-    cents = (k + F.when(up, 1).otherwise(0)).cast("long")
-    sign = F.when((x < 0) & (cents > 0), F.lit("-")).otherwise(F.lit(""))
+    cents, negative = scaled_round(x, 2)
+    sign = F.when(negative & (cents > 0), F.lit("-")).otherwise(F.lit(""))
     text = F.concat(sign, F.format_string("%d.%02d", F.floor(cents / 100).cast("long"),
                                           F.pmod(cents, F.lit(100))))
     return F.when(x.isNull(), F.lit(None).cast("string")) \

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.numeric import is_missing, nan_to_null, safe_log_ratio
+from wickline.functions.numeric import is_missing, nan_to_null, round_exact, safe_log_ratio
 from wickline.operators.scan import ema, previous, trailing
 
 SERIES = ["symbol", "interval"]
@@ -219,7 +219,7 @@ def price_quantiles(stored: DataFrame, quantiles: Sequence[float] = (0.25, 0.5,
     labels = quantile_labels(quantiles)
     qs = F.percentile(nan_to_null(column), F.array(*[F.lit(float(q)) for q in quantiles]))
     agg = stored.groupBy(*keys).agg(qs.alias("_q"))
-    return agg.select(*keys, *[F.bround(F.col("_q")[i], 4).alias(lab) for i, lab in enumerate(labels)])
+    return agg.select(*keys, *[round_exact(F.col("_q")[i], 4).alias(lab) for i, lab in enumerate(labels)])
 
 
 def indicator_panel(stored: DataFrame, period: int = 14, bb_window: int = 20, bb_width: float = 2.0,
