@@ -77,3 +77,11 @@ def tick_rsi_alerts(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_A
     rated = rsi_lookback(candles, period, lookback, keep=["close"]) \
         .withColumn("local_time", F.lit(None).cast("string"))
     return A.rsi_alerts(rated, read_table(spark, tables_dir, "alert_log"), as_of, threshold, zone)
+
+
+def poll_replay(spark: SparkSession, tables_dir: str, period: int = 14, threshold: float = 30.0,
+                zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Every alert the deployed rule would have sent while the landed responses arrived."""
+    from wickline.plans.replay import replay_alerts
+    return replay_alerts(read_table(spark, tables_dir, "bar_responses"),
+                         read_table(spark, tables_dir, "alert_log"), period, threshold, zone)

@@ -129,3 +129,9 @@ def trade_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TK.approx_price_quantiles(read_table(spark, tables_dir, "trades"))
+
+
+def late_trade_revisions(spark: SparkSession, tables_dir: str, intervals: tuple[str, ...] = ("1m",),
+                         lateness_ms: int = 0) -> DataFrame:
+    """Candles revised by trades that landed after the candle was first emitted."""
+    return TK.late_revisions(TK.arrival_order(read_table(spark, tables_dir, "trades")), intervals, lateness_ms)

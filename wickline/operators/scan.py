@@ -49,20 +49,21 @@ def interval_span(bucket_rows: int | None = None, interval: str = "interval") ->
 
 
 def trailing(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str] = (),
-             k: int = 1, span: Column | None = None) -> DataFrame:
+             k: int = 1, span: Column | None = None, tiebreak: Sequence[str] = ()) -> DataFrame:
     """Add series position and the trailing window of ``k`` rows.
 
     Adds ``_bucket``, ``_j`` (1-based row in its bucket), ``_pos`` (0-based row
     in its series, by ``order``) and, when ``k > 1``, ``_trail``: an array of
     structs of ``cols`` for the last ``k`` rows up to and including this one,
     oldest first, shorter near the start of the series.  NULL values keep
-    their place.  ``order`` must be unique within a series.
+    their place.  ``order`` (numeric, it also sets the buckets) followed by
+    ``tiebreak`` must be unique within a series.
     """
     keys = list(keys)
     if span is None:
         span = interval_span()
     b = df.withColumn("_bucket", F.floor(F.col(order) / span).cast("long"))
-    wb = Window.partitionBy(*keys, "_bucket").orderBy(order)
+    wb = Window.partitionBy(*keys, "_bucket").orderBy(order, *tiebreak)
     b = b.withColumn("_j", F.row_number().over(wb))
     aggs = [F.count(F.lit(1)).alias("_m")]
     if k > 1:
@@ -149,3 +150,29 @@ def ema(df: DataFrame, keys: Sequence[str], order: str, channels: dict[str, Colu
         out = out.withColumn(n, scale * (F.col(f"_y_{n}") + F.lit(gain) * F.col(f"_R_{n}")))
     return out.drop("_sub", "_jj", *[f"_x_{n}" for n in names], *[f"_R_{n}" for n in names],
                     *[f"_y_{n}" for n in names])
+
+
+_RUNNING = {"max": (F.max, F.greatest), "min": (F.min, F.least)}
+
+
+def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, value: str,
+            how: str = "max", reverse: bool = False, out: str = "_running") -> DataFrame:
+    """Running max or min of ``value`` along ``order``, current row included.
+
+    ``bucket`` must not decrease along ``order``.  Rows are windowed per
+    (keys, bucket); a per-bucket table carries the running value across
+    buckets, so no key's rows meet in one task.  ``reverse`` runs from the
+    end (a suffix aggregate).  NULL values are ignored.
+    """
+    keys = list(keys)
+    agg, combine = _RUNNING[how]
+    ordering = [F.col(c).desc() if reverse else F.col(c).asc() for c in order]
+    b = df.withColumn("_bucket", bucket)
+    wb = Window.partitionBy(*keys, "_bucket").orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
+    b = b.withColumn("_in", agg(value).over(wb))
+    chunks = b.groupBy(*keys, "_bucket").agg(agg(value).alias("_tot"))
+    wc = Window.partitionBy(*keys).orderBy(F.col("_bucket").desc() if reverse else F.col("_bucket").asc()) \
+               .rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select(*keys, "_bucket", agg("_tot").over(wc).alias("_carry"))
+    joined = b.join(chunks, [*keys, "_bucket"])
+    return joined.withColumn(out, combine(F.col("_carry"), F.col("_in"))).drop("_in", "_carry", "_bucket")
