@@ -63,6 +63,30 @@ def windowed_rsi_column(closes: Column, period: int) -> Column:
     return F.when((F.size(diffs) >= period) & (total > 0), F.lit(100.0) * res["g"] / total)
 
 
+def prefix_rsi_array(closes: Column, period: int) -> Column:
+    """RSI after every element of one array of closes, in a single fold.
+
+    Element j gets the RSI over closes 0..j (seeded with the first change),
+    NULL while fewer than ``period`` changes exist or the history is flat.
+    Used where a whole short history sits in one row, such as a poll response.
+    """
+    decay = 1.0 - 1.0 / period
+    init = F.struct(F.lit(None).cast("double").alias("g"), F.lit(None).cast("double").alias("l"),
+                    F.array(F.lit(None).cast("double")).alias("out"))
+
+    def step(acc, j):
+        d = F.element_at(closes, j + 1) - F.element_at(closes, j)
+        gain, loss = F.greatest(d, F.lit(0.0)), F.greatest(-d, F.lit(0.0))
+        g = F.when(acc["g"].isNull(), gain).otherwise(acc["g"] * decay + gain / period)
+        lo = F.when(acc["l"].isNull(), loss).otherwise(acc["l"] * decay + loss / period)
+        rsi = F.when((j >= period) & (g + lo > 0), F.lit(100.0) * g / (g + lo))
+        return F.struct(g.alias("g"), lo.alias("l"), F.array_append(acc["out"], rsi).alias("out"))
+
+    steps = F.sequence(F.lit(1), F.greatest(F.size(closes) - 1, F.lit(1)))
+    res = F.aggregate(F.filter(steps, lambda j: j < F.size(closes)), init, step)
+    return res["out"]
+
+
 def rsi_lookback(stored: DataFrame, period: int = 14, lookback: int = 28,
                  keys: Sequence[str] = SERIES, order: str = "open_time",
                  column: str = "close", keep: Sequence[str] = ()) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from wickline.functions.text import FETCH_ERROR_PREFIX, base_symbol, clean_symbol
 from wickline.functions.timeframes import POLLED_TIMEFRAMES, duration_ms
 from wickline.functions.timeutil import DEFAULT_ZONE, local_minute_text
-from wickline.operators.indicators import windowed_rsi_column
+from wickline.operators.indicators import prefix_rsi_array
 from wickline.operators.stored import latest_open_time, latest_revisions
 from wickline.plans.alerts import outbox_payloads
 from wickline.schemas import CANDLE_COLUMNS
@@ -83,16 +83,20 @@ def poll_rows(polled: DataFrame, period: int = 14, zone: str = DEFAULT_ZONE) ->
     """
     good = F.filter(F.col("bars"), lambda b: bar_is_well_formed(b))
     bars = F.array_sort(F.transform(good, lambda b: bar_struct(b)))
-    rest = F.slice(bars, 2, F.greatest(F.size(bars) - 1, F.lit(0)))
-    closes = F.transform(rest, lambda b: b["close"])
+    # Each intermediate array is its own column, so the per-element lambdas
+    # below refer to it instead of re-deriving it for every element.
+    staged = polled.filter(response_status() == "ok") \
+        .select("symbol", "interval", "fetched_at", bars.alias("_bars")) \
+        .withColumn("_rest", F.slice("_bars", 2, F.greatest(F.size("_bars") - 1, F.lit(0)))) \
+        .withColumn("_rsi", prefix_rsi_array(F.transform("_rest", lambda b: b["close"]), period))
 
     def with_rsi(b: Column, i: Column) -> Column:
         return F.struct(*[b[c].alias(c) for c in ["open_time"] + BAR_FIELDS],
-                        windowed_rsi_column(F.slice(closes, 1, i + 1), period).alias("rsi"))
+                        F.element_at(F.col("_rsi"), i + 1).alias("rsi"))
 
-    rows = polled.filter(response_status() == "ok").select(
+    rows = staged.select(
         base_symbol("symbol").alias("base"), F.col("symbol").alias("pair"), "interval", "fetched_at",
-        F.explode(F.transform(rest, with_rsi)).alias("c"))
+        F.explode(F.transform("_rest", with_rsi)).alias("c"))
     return rows.filter(F.col("c.rsi").isNotNull()).select(
         F.col("base").alias("symbol"), "interval", F.col("c.open_time").alias("open_time"),
         *[F.col(f"c.{x}").alias(x) for x in BAR_FIELDS], F.col("c.rsi").alias("rsi"),
