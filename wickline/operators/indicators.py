@@ -237,12 +237,17 @@ def price_quantiles(stored: DataFrame, quantiles: Sequence[float] = (0.25, 0.5,
                     keys: Sequence[str] = SERIES, column: str = "close") -> DataFrame:
     """Exact, linearly interpolated quantiles per series, rounded to 4 places.
 
-    Series without a value keep their row, with NULLs.
+    Order statistics come from bucketed counting (``operators.quantiles``),
+    so no series' values are gathered in one task.  Series without a value
+    keep their row, with NULLs.
     """
+    from wickline.operators.quantiles import interpolated_quantiles
     keys = list(keys)
     labels = quantile_labels(quantiles)
-    qs = F.percentile(nan_to_null(column), F.array(*[F.lit(float(q)) for q in quantiles]))
-    agg = stored.groupBy(*keys).agg(qs.alias("_q"))
+    series = stored.select(*keys).distinct()
+    values = stored.filter(~is_missing(column)).select(*keys, column)
+    qs = interpolated_quantiles(values, keys, column, quantiles)
+    agg = series.join(qs, keys, "left")
     return agg.select(*keys, *[round_exact(F.col("_q")[i], 4).alias(lab) for i, lab in enumerate(labels)])
 
 

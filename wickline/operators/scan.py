@@ -29,6 +29,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,6 +70,7 @@ def trailing(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str]
     if k > 1:
         b = b.withColumn("_in", F.collect_list(F.struct(*cols)).over(wb.rowsBetween(-(k - 1), 0)))
         aggs.append(F.max_by("_in", "_j").alias("_tail"))
+    b = _share(b)
     chunks = b.groupBy(*keys, "_bucket").agg(*aggs)
     wc = Window.partitionBy(*keys).orderBy("_bucket")
     sel = [*keys, "_bucket",
@@ -87,6 +89,29 @@ def trailing(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str]
     return out
 
 
+MATERIALIZE = True
+
+
+def _share(df: DataFrame) -> DataFrame:
+    """Materialise rows that two branches of the plan read.
+
+    The bucketed rows feed both the per-bucket table and the join back.
+    Without this, Spark recomputes them (and everything upstream, shuffles
+    included) once per branch, because the branches prune columns
+    differently and so never share an exchange.  A reliable checkpoint
+    writes them once to the shared checkpoint folder, keeps their
+    partitioning and cuts the lineage, so a lost executor does not replay
+    the upstream stages either.
+    """
+    if not MATERIALIZE:
+        return df
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
+
+
 def previous(trail: str, field: str) -> Column:
     """Field of the row before this one in a ``_trail`` of k >= 2; NULL on the first row."""
     t = F.col(trail)
@@ -137,6 +162,7 @@ def ema(df: DataFrame, keys: Sequence[str], order: str, channels: dict[str, Colu
               .rowsBetween(Window.unboundedPreceding, 0)
     for n in names:
         d = d.withColumn(f"_R_{n}", F.sum(f"_x_{n}").over(w))
+    d = _share(d)
     chunks = d.groupBy(*keys, "_bucket", "_sub").agg(
         F.count(F.lit(1)).alias("_m"), *[F.sum(f"_x_{n}").alias(f"_R_{n}") for n in names])
     key_fields = [f for f in chunks.schema.fields if f.name in keys]
