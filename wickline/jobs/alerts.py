@@ -22,7 +22,7 @@ def rsi_alerts(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF,
                threshold: float = 30.0, zone: str = DEFAULT_ZONE,
                bot_name: str = A.DEFAULT_BOT_NAME) -> DataFrame:
     """New oversold alerts at ``as_of``, recorded in the outbox and the ledger as one batch."""
-    return A.run_rsi_alerts(spark, stored_candles(spark, tables_dir),
+    return A.run_rsi_alerts(spark, stored_candles(spark, tables_dir, ["rsi", "local_time"]),
                             read_table(spark, tables_dir, "alert_log"),
                             alert_store(spark, tables_dir), as_of, threshold, zone, bot_name)
 
@@ -44,7 +44,7 @@ def alert_ledger(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_O
 
 def unsent_alerts(spark: SparkSession, tables_dir: str, threshold: float = 30.0) -> DataFrame:
     """Oversold stored candles that the landed ledger does not hold yet."""
-    cand = oversold(stored_candles(spark, tables_dir), threshold)
+    cand = oversold(stored_candles(spark, tables_dir, ["rsi"]), threshold)
     out = A.unsent(cand, read_table(spark, tables_dir, "alert_log"))
     return out.select(*KEY, F.lit(RSI_UNDER_30).alias("alert_type"), "rsi")
 
@@ -52,7 +52,8 @@ def unsent_alerts(spark: SparkSession, tables_dir: str, threshold: float = 30.0)
 def oversold_scan_all(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF,
                       threshold: float = 30.0, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Alert variant that checks every closed candle, catching those between polls."""
-    return A.rsi_alerts(stored_candles(spark, tables_dir), read_table(spark, tables_dir, "alert_log"),
+    return A.rsi_alerts(stored_candles(spark, tables_dir, ["rsi", "local_time"]),
+                        read_table(spark, tables_dir, "alert_log"),
                         as_of, threshold, zone, scan_all=True)
 
 

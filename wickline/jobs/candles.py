@@ -58,11 +58,11 @@ def oversold_candles(spark: SparkSession, tables_dir: str, threshold: float = 30
 
 
 def sufficient_history(spark: SparkSession, tables_dir: str, period: int = 14) -> DataFrame:
-    return S.sufficient_history(stored_candles(spark, tables_dir), period)
+    return S.sufficient_history(stored_candles(spark, tables_dir, ["close"]), period)
 
 
 def latest_open_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.latest_open_time(stored_candles(spark, tables_dir))
+    return S.latest_open_time(stored_candles(spark, tables_dir, []))
 
 
 def previous_candle(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def last_n_candles(spark: SparkSession, tables_dir: str, limit: int = 30) -> Dat
 
 
 def time_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.time_ordered(stored_candles(spark, tables_dir)).orderBy("symbol", "interval", "position")
+    return S.time_ordered(stored_candles(spark, tables_dir, [])).orderBy("symbol", "interval", "position")
 
 
 def read_candles(spark: SparkSession, tables_dir: str, symbol: str | None = None,
@@ -96,30 +96,30 @@ def read_candles(spark: SparkSession, tables_dir: str, symbol: str | None = None
 
 
 def series_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.series_summary(stored_candles(spark, tables_dir))
+    return S.series_summary(stored_candles(spark, tables_dir, ["low", "high", "close", "rsi"]))
 
 
 def candle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.candle_gaps(stored_candles(spark, tables_dir))
+    return S.candle_gaps(stored_candles(spark, tables_dir, []))
 
 
 def gap_backfill_plan(spark: SparkSession, tables_dir: str, page_candles: int = 700) -> DataFrame:
-    return S.gap_pages(S.candle_gaps(stored_candles(spark, tables_dir)), page_candles)
+    return S.gap_pages(S.candle_gaps(stored_candles(spark, tables_dir, [])), page_candles)
 
 
 def calendar_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = utc_calendar("open_time")
-    return stored_candles(spark, tables_dir).select(
+    return stored_candles(spark, tables_dir, []).select(
         "symbol", "interval", "open_time", *[c.alias(n) for n, c in parts.items()])
 
 
 def epoch_to_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stored_candles(spark, tables_dir).select(
+    return stored_candles(spark, tables_dir, []).select(
         "symbol", "interval", "open_time", to_timestamp_ms("open_time").alias("timestamp"))
 
 
 def local_time(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    return stored_candles(spark, tables_dir).select(
+    return stored_candles(spark, tables_dir, []).select(
         "symbol", "interval", "open_time",
         local_wall_time("open_time", zone).alias("local_ts"),
         local_minute_text("open_time", zone).alias("local_text"))
@@ -140,7 +140,7 @@ def timeframe_millis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_message_job(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The three-line alert text for every stored candle that has an RSI."""
-    stored = stored_candles(spark, tables_dir).filter(F.col("rsi").isNotNull())
+    stored = stored_candles(spark, tables_dir, ["rsi", "local_time"]).filter(F.col("rsi").isNotNull())
     local = F.coalesce(F.col("local_time"), local_minute_text("open_time", zone))
     return stored.select("symbol", "interval", "open_time",
                          alert_message("symbol", "interval", local, "rsi").alias("message"))

@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.operators.stored import latest_revisions
+from wickline.operators.stored import KEY, latest_revisions
+from wickline.schemas import CANDLE_COLUMNS
 from wickline.sources.tables import read_table
 
 # A run "now" that covers the landed period: 2026-03-30 00:00 UTC.
 DEFAULT_AS_OF = 1774828800000
 
 
-def stored_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The keyed candle table: newest revision of every key of the revision log."""
-    return latest_revisions(read_table(spark, tables_dir, "candle_log"))
+def stored_candles(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The keyed candle table: newest revision of every key of the revision log.
+
+    ``columns`` names the value columns a job needs (default: all).  The fold
+    packs them into one struct per key, which Catalyst cannot prune, so jobs
+    name them and the scan reads only those.
+    """
+    log = read_table(spark, tables_dir, "candle_log")
+    if columns is None:
+        return latest_revisions(log)
+    keep = [c for c in CANDLE_COLUMNS if c in KEY or c in columns]
+    return latest_revisions(log.select(*keep, "ingest_seq"), columns=keep)

@@ -20,7 +20,7 @@ def tracked_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def due_series(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
     return P.due_series(P.tracked_series(read_table(spark, tables_dir, "watchlist")),
-                        stored_candles(spark, tables_dir), as_of)
+                        stored_candles(spark, tables_dir, []), as_of)
 
 
 def candle_store(spark: SparkSession, tables_dir: str) -> P.CandleStore:
@@ -28,12 +28,16 @@ def candle_store(spark: SparkSession, tables_dir: str) -> P.CandleStore:
 
 
 def ingest_cycle(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF,
-                 period: int = 14, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """One poll run at ``as_of``; returns the whole stored table afterwards."""
+                 period: int = 14, zone: str = DEFAULT_ZONE, key_by_pair: bool = False) -> DataFrame:
+    """One poll run at ``as_of``; returns the whole stored table afterwards.
+
+    ``key_by_pair`` stores candles under the pair instead of the base asset,
+    so X/USDT and X/USDC no longer overwrite each other.
+    """
     return P.run_ingest(spark, read_table(spark, tables_dir, "watchlist"),
                         read_table(spark, tables_dir, "bar_responses"),
                         read_table(spark, tables_dir, "candle_log"),
-                        candle_store(spark, tables_dir), as_of, period, zone)
+                        candle_store(spark, tables_dir), as_of, period, zone, key_by_pair)
 
 
 def fetch_failure_alerts(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF,
@@ -41,7 +45,7 @@ def fetch_failure_alerts(spark: SparkSession, tables_dir: str, as_of: int = DEFA
     """Notices for due series whose newest response failed; also queued in an outbox batch."""
     notices = P.fetch_failures(read_table(spark, tables_dir, "watchlist"),
                                read_table(spark, tables_dir, "bar_responses"),
-                               stored_candles(spark, tables_dir), as_of)
+                               stored_candles(spark, tables_dir, []), as_of)
     root = state_dir(spark, "fetch_notices", tables_dir)
     write_batch(notices, f"{root}/notices", as_of)
     written = spark.read.parquet(f"{root}/notices/batch_id={as_of}")

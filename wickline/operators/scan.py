@@ -105,6 +105,8 @@ def _share(df: DataFrame) -> DataFrame:
     """
     if not MATERIALIZE:
         return df
+    from wickline.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
     held = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return held.checkpoint(eager=True)

@@ -30,6 +30,8 @@ def latest_revisions(log: DataFrame, key: Sequence[str] = KEY, seq: str = "inges
     """
     key = list(key)
     others = [c for c in columns if c not in key]
+    if not others:
+        return log.select(*key).distinct()
     packed = log.groupBy(*key).agg(F.max_by(F.struct(*others), seq).alias("_r"))
     return packed.select(*key, *[F.col("_r")[c].alias(c) for c in others])
 

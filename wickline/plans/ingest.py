@@ -53,10 +53,15 @@ def tracked_series(watchlist: DataFrame, timeframes: list[str] = POLLED_TIMEFRAM
                       F.explode(F.array(*[F.lit(t) for t in timeframes])).alias("interval"))
 
 
-def due_series(tracked: DataFrame, stored: DataFrame, as_of: int) -> DataFrame:
-    """Crypto series for which a new candle can exist since the newest stored one."""
+def due_series(tracked: DataFrame, stored: DataFrame, as_of: int, key_by_pair: bool = False) -> DataFrame:
+    """Crypto series for which a new candle can exist since the newest stored one.
+
+    The stored series of a pair is its base asset's (or the pair's own with
+    ``key_by_pair``); a series with nothing stored is due.
+    """
+    stored_key = F.col("symbol") if key_by_pair else base_symbol("symbol")
     crypto = tracked.filter(F.col("asset_class") == "crypto") \
-                    .select("symbol", "interval", base_symbol("symbol").alias("base"))
+                    .select("symbol", "interval", stored_key.alias("base"))
     latest = latest_open_time(stored).withColumnRenamed("symbol", "base")
     out = crypto.join(latest, ["base", "interval"], "left") \
                 .withColumn("latest_open_time", F.coalesce("latest_open_time", F.lit(0)).cast("long"))
@@ -76,10 +81,13 @@ def newest_responses(responses: DataFrame, series: DataFrame, as_of: int) -> Dat
         F.col("_r.bars").alias("bars"), F.col("_r.error").alias("error"))
 
 
-def poll_rows(polled: DataFrame, period: int = 14, zone: str = DEFAULT_ZONE) -> DataFrame:
+def poll_rows(polled: DataFrame, period: int = 14, zone: str = DEFAULT_ZONE,
+              key_by_pair: bool = False) -> DataFrame:
     """Rows a usable response writes: good bars after the first, with RSI over them.
 
     Warm-up bars (fewer than ``period`` changes) and flat windows write nothing.
+    Rows are keyed by the base asset, so pairs sharing a base overwrite each
+    other, as the tracker stores them; ``key_by_pair`` keys them by the pair.
     """
     good = F.filter(F.col("bars"), lambda b: bar_is_well_formed(b))
     bars = F.array_sort(F.transform(good, lambda b: bar_struct(b)))
@@ -94,8 +102,9 @@ def poll_rows(polled: DataFrame, period: int = 14, zone: str = DEFAULT_ZONE) ->
         return F.struct(*[b[c].alias(c) for c in ["open_time"] + BAR_FIELDS],
                         F.element_at(F.col("_rsi"), i + 1).alias("rsi"))
 
+    key = F.col("symbol") if key_by_pair else base_symbol("symbol")
     rows = staged.select(
-        base_symbol("symbol").alias("base"), F.col("symbol").alias("pair"), "interval", "fetched_at",
+        key.alias("base"), F.col("symbol").alias("pair"), "interval", "fetched_at",
         F.explode(F.transform("_rest", with_rsi)).alias("c"))
     return rows.filter(F.col("c.rsi").isNotNull()).select(
         F.col("base").alias("symbol"), "interval", F.col("c.open_time").alias("open_time"),
@@ -149,17 +158,18 @@ def quarantine_responses(polled: DataFrame) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, watchlist: DataFrame, responses: DataFrame, candle_log: DataFrame,
-               store: CandleStore, as_of: int, period: int = 14, zone: str = DEFAULT_ZONE) -> DataFrame:
+               store: CandleStore, as_of: int, period: int = 14, zone: str = DEFAULT_ZONE,
+               key_by_pair: bool = False) -> DataFrame:
     """One poll run at ``as_of``: write its revisions as batch ``as_of``, return the stored table.
 
     The due decision reads the table as it stood before this batch, so a
     rerun with the same ``as_of`` rewrites the same batch and changes nothing.
     """
     before = fold_table(candle_log, store.revisions(before=as_of))
-    due = due_series(tracked_series(watchlist), before, as_of).filter("due")
+    due = due_series(tracked_series(watchlist), before, as_of, key_by_pair).filter("due")
     polled = newest_responses(responses, due.select(*SERIES), as_of)
     write_batch(quarantine_responses(polled), f"{store.root}/quarantine", as_of)
-    rows = poll_rows(polled, period, zone).withColumn("batch_id", F.lit(as_of).cast("long"))
+    rows = poll_rows(polled, period, zone, key_by_pair).withColumn("batch_id", F.lit(as_of).cast("long"))
     write_batch(rows.drop("batch_id"), f"{store.root}/revisions", as_of)
     return fold_table(candle_log, store.revisions(upto=as_of))
 
