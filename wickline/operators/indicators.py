@@ -39,28 +39,55 @@ def _present_closes(stored: DataFrame, keys, order, column="close") -> DataFrame
     return stored.filter(~is_missing(column)).select(*keys, order, column)
 
 
-def windowed_rsi_column(closes: Column, period: int) -> Column:
-    """RSI of one window of closes, seeded with its first change.
+def price_changes(closes: Column) -> Column:
+    """Successive differences of an array of closes (one element shorter)."""
+    diffs = F.zip_with(F.slice(closes, 2, F.size(closes)), closes, lambda x, y: x - y)
+    return F.filter(diffs, lambda x: x.isNotNull())
+
+
+def windowed_rsi_fold(diffs: Column, period: int) -> Column:
+    """Wilder averages over one window of price changes, seeded with the first.
 
     G starts as the first gain of the window, then G = G(1 - 1/n) + gain/n for
-    every later change; L likewise.  NULL unless the window holds at least
-    ``period`` changes and G + L > 0.
+    every later change; L likewise.  Returns struct(g, l, n) with n the
+    number of changes.  ``diffs`` should be a column reference (see
+    ``price_changes``) and the result materialised as a column before its
+    fields are read, so each array is built and folded once per row.
     """
     decay = 1.0 - 1.0 / period
-    diffs = F.zip_with(F.slice(closes, 2, F.size(closes)), closes, lambda x, y: x - y)
-    diffs = F.filter(diffs, lambda x: x.isNotNull())
+    first = F.try_element_at(diffs, F.lit(1))
+    rest = F.slice(diffs, 2, F.greatest(F.size(diffs) - 1, F.lit(0)))
+    g = F.aggregate(rest, F.greatest(first, F.lit(0.0)),
+                    lambda acc, d: acc * decay + F.greatest(d, F.lit(0.0)) / period)
+    lo = F.aggregate(rest, F.greatest(-first, F.lit(0.0)),
+                     lambda acc, d: acc * decay + F.greatest(-d, F.lit(0.0)) / period)
+    return F.struct(g.alias("g"), lo.alias("l"), F.size(diffs).alias("n"))
+
+
+def rsi_from_fold(fold: Column, period: int) -> Column:
+    """RSI from ``windowed_rsi_fold``: NULL below ``period`` changes or for a flat window."""
+    total = fold["g"] + fold["l"]
+    return F.when((fold["n"] >= period) & (total > 0), F.lit(100.0) * fold["g"] / total)
+
+
+def present_rows(df: DataFrame, name: str) -> DataFrame:
+    """Rows whose column ``name`` is not NULL, evaluated once per row.
+
+    A plain filter on a column derived from array folds would be pushed
+    down through the projections, its expression copied into the join
+    condition below for every candidate pair.  A generator is not crossed by
+    that rewrite, so the fold runs once per row.
+    """
+    keep = F.filter(F.array(F.col(name)), lambda x: x.isNotNull())
+    return df.select(*[c for c in df.columns if c != name], F.explode(keep).alias(name)).select(*df.columns)
 
-    def step(acc, d):
-        gain = F.greatest(d, F.lit(0.0))
-        loss = F.greatest(-d, F.lit(0.0))
-        return F.struct(
-            F.when(acc["g"].isNull(), gain).otherwise(acc["g"] * decay + gain / period).alias("g"),
-            F.when(acc["l"].isNull(), loss).otherwise(acc["l"] * decay + loss / period).alias("l"))
 
-    init = F.struct(F.lit(None).cast("double").alias("g"), F.lit(None).cast("double").alias("l"))
-    res = F.aggregate(diffs, init, step)
-    total = res["g"] + res["l"]
-    return F.when((F.size(diffs) >= period) & (total > 0), F.lit(100.0) * res["g"] / total)
+def with_windowed_rsi(df: DataFrame, closes: Column, period: int, out: str = "rsi") -> DataFrame:
+    """Add the RSI of the window of closes in each row, in three cheap steps."""
+    return df.withColumn("_d", price_changes(closes)) \
+             .withColumn("_fold", windowed_rsi_fold(F.col("_d"), period)) \
+             .withColumn(out, rsi_from_fold(F.col("_fold"), period)) \
+             .drop("_d", "_fold")
 
 
 def prefix_rsi_array(closes: Column, period: int) -> Column:
@@ -101,9 +128,9 @@ def rsi_lookback(stored: DataFrame, period: int = 14, lookback: int = 28,
     base = stored.filter(~is_missing(column)).select(*keys, order, column,
                                                       *[c for c in keep if c not in (column, order)])
     t = trailing(base, keys, order, [column], k=lookback)
-    rsi = windowed_rsi_column(_values(column), period)
-    out = t.select(*keys, order, *[c for c in keep if c != order], rsi.alias("rsi"))
-    return out if keep else out.filter(F.col("rsi").isNotNull())
+    t = with_windowed_rsi(t, _values(column), period)
+    out = t.select(*keys, order, *[c for c in keep if c != order], "rsi")
+    return out if keep else present_rows(out, "rsi")
 
 
 def _wilder(stored: DataFrame, period: int, keys, order, column, seed_first: bool) -> DataFrame:
@@ -312,7 +339,7 @@ def rsi_window_drift(stored: DataFrame, period: int = 14, lookback: int = 28,
     """
     keys = list(keys)
     t = trailing(_present_closes(stored, keys, order), keys, order, ["close"], k=lookback)
-    t = t.withColumn("rsi_28", windowed_rsi_column(_values("close"), period))
+    t = with_windowed_rsi(t, _values("close"), period, out="rsi_28")
     d = F.col("close") - previous("_trail", "close")
     gain, loss = F.greatest(d, F.lit(0.0)), F.greatest(-d, F.lit(0.0))
     pos = F.col("_pos")
@@ -321,7 +348,7 @@ def rsi_window_drift(stored: DataFrame, period: int = 14, lookback: int = 28,
             decay=1.0 - 1.0 / period, gain=1.0 / period)
     tot = F.col("_g") + F.col("_l")
     e = e.withColumn("rsi_full", F.when((pos >= period) & (tot > 0), F.lit(100.0) * F.col("_g") / tot))
-    e = e.filter(F.col("rsi_28").isNotNull() & F.col("rsi_full").isNotNull())
+    e = present_rows(e.filter(F.col("rsi_full").isNotNull()), "rsi_28")
     return e.select(*keys, order, "rsi_28", "rsi_full",
                     (F.col("rsi_28") - F.col("rsi_full")).alias("drift"),
                     (F.col("rsi_28") < 30).alias("oversold_28"),
