@@ -70,7 +70,7 @@ def trailing(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str]
     if k > 1:
         b = b.withColumn("_in", F.collect_list(F.struct(*cols)).over(wb.rowsBetween(-(k - 1), 0)))
         aggs.append(F.max_by("_in", "_j").alias("_tail"))
-    b = _share(b)
+    b = share(b)
     chunks = b.groupBy(*keys, "_bucket").agg(*aggs)
     wc = Window.partitionBy(*keys).orderBy("_bucket")
     sel = [*keys, "_bucket",
@@ -92,7 +92,7 @@ def trailing(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str]
 MATERIALIZE = True
 
 
-def _share(df: DataFrame) -> DataFrame:
+def share(df: DataFrame) -> DataFrame:
     """Materialise rows that two branches of the plan read.
 
     The bucketed rows feed both the per-bucket table and the join back.
