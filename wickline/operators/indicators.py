@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.numeric import is_missing, nan_to_null, round_exact, safe_log_ratio
+from wickline.functions.numeric import is_missing, round_exact, safe_log_ratio
 from wickline.operators.scan import ema, previous, share, trailing
 
 SERIES = ["symbol", "interval"]
