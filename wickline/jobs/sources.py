@@ -114,8 +114,11 @@ def union_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candles_from_ticks(spark: SparkSession, tables_dir: str, intervals: list[str] | None = None) -> DataFrame:
     """OHLCV candles from raw trades; by default at every label of the timeframe table."""
     if intervals is None:
-        frames = read_table(spark, tables_dir, "timeframes")
-        intervals = sorted(r["interval"] for r in frames.select("interval").distinct().limit(1000).collect())
+        labels = read_table(spark, tables_dir, "timeframes").select("interval").distinct()
+        count = labels.count()
+        if count > 64:
+            raise ValueError(f"the timeframe table lists {count} labels; expected a short list")
+        intervals = sorted(r["interval"] for r in labels.collect())
     return TK.candles_from_ticks(read_table(spark, tables_dir, "trades"), intervals)
 
 
