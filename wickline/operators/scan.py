@@ -164,6 +164,9 @@ def ema(df: DataFrame, keys: Sequence[str], order: str, channels: dict[str, Colu
               .rowsBetween(Window.unboundedPreceding, 0)
     for n in names:
         d = d.withColumn(f"_R_{n}", F.sum(f"_x_{n}").over(w))
+    # The running sums feed the chunk table and the join back; materialise
+    # them so neither branch replays the scans (and earlier recursions) above.
+    d = share(d)
     chunks = d.groupBy(*keys, "_bucket", "_sub").agg(
         F.count(F.lit(1)).alias("_m"), *[F.sum(f"_x_{n}").alias(f"_R_{n}") for n in names])
     key_fields = [f for f in chunks.schema.fields if f.name in keys]
