@@ -70,7 +70,7 @@ def order_statistics(values: DataFrame, keys: Sequence[str], value: str, targets
             .withColumn("r", F.col("r") - F.col("_before"))
         # At most two rows per quantile and group: materialise to keep each
         # level's plan from embedding all earlier levels.
-        hit = share(hit)
+        hit = share(hit, force=True)
         resolved.append(hit.filter(F.col("_lo") == F.col("_hi")).select(*keys, "tid", F.col("_lo").alias("value")))
         pending = hit.filter(F.col("_lo") != F.col("_hi")).select(*keys, *levels, col, "tid", "r")
         levels.append(col)

@@ -90,9 +90,20 @@ def trailing(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str]
 
 
 MATERIALIZE = True
+# Below this estimated size, recomputing a shared input is cheaper than the
+# two jobs (compute and cache, then write) that materialising it costs.
+MATERIALIZE_MIN_BYTES = 256 << 20
 
 
-def share(df: DataFrame) -> DataFrame:
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` (an upper bound built from file sizes), if available."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def share(df: DataFrame, force: bool = False) -> DataFrame:
     """Materialise rows that two branches of the plan read.
 
     The bucketed rows feed both the per-bucket table and the join back.
@@ -101,10 +112,15 @@ def share(df: DataFrame) -> DataFrame:
     differently and so never share an exchange.  A reliable checkpoint
     writes them once to the shared checkpoint folder, keeps their
     partitioning and cuts the lineage, so a lost executor does not replay
-    the upstream stages either.
+    the upstream stages either.  Inputs that Catalyst estimates below
+    ``MATERIALIZE_MIN_BYTES`` are recomputed instead, unless ``force`` is
+    set because the point is to cut a lineage that grows step by step.
     """
     if not MATERIALIZE:
         return df
+    size = None if force else estimated_bytes(df)
+    if size is not None and size < MATERIALIZE_MIN_BYTES:
+        return df
     from wickline.session import checkpoint_root
     checkpoint_root(df.sparkSession)
     held = df.persist(StorageLevel.MEMORY_AND_DISK)
