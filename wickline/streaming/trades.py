@@ -10,6 +10,7 @@ open are closed by a final batch step over the trades that can fall in them.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,7 +69,7 @@ def run_candles(spark: SparkSession, source: str, out_root: str, checkpoint_root
     final watermark less one window) and added, so the result covers all
     trades read.
     """
-    results = []
+    watermarks = []
     for label in intervals:
         if label not in TIMEFRAME_MINUTES:
             raise ValueError(f"unknown timeframe label: {label}")
@@ -79,27 +80,41 @@ def run_candles(spark: SparkSession, source: str, out_root: str, checkpoint_root
             .writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt) \
             .outputMode("append").trigger(availableNow=True).start()
         run_to_end(query)
-        results.append(label)
+        watermarks.append(_final_watermark(query))
     emitted = spark.read.parquet(out_root).select(*CANDLE_COLUMNS)
     if not close_at_end:
         return emitted
-    return emitted.unionByName(_open_windows(spark, source, emitted, intervals, lateness))
+    known = None if any(w is None for w in watermarks) else min(watermarks)
+    return emitted.unionByName(_open_windows(spark, source, emitted, intervals, lateness, known))
+
+
+def _final_watermark(query) -> dt.datetime | None:
+    """The event-time watermark a finished query reached, from its last progress report."""
+    progress = query.lastProgress or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    if not mark:
+        return None
+    return dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
 
 
 def _open_windows(spark: SparkSession, source: str, emitted: DataFrame, intervals: Sequence[str],
-                  lateness: str) -> DataFrame:
+                  lateness: str, watermark: dt.datetime | None = None) -> DataFrame:
     """Candles of windows the stream left open at its end.
 
     Every open window starts after the final watermark less the widest
     window, so only trades from there on are read (the bound is a literal
-    filter, pushed into the Parquet scan).  Windows the stream already
-    emitted are removed by key.
+    filter, pushed into the Parquet scan).  The watermark comes from the
+    queries' progress; without it, it is derived from the newest trade.
+    Windows the stream already emitted are removed by key.
     """
     from wickline.operators.ticks import candles_from_ticks
     trades = spark.read.schema(TRADES).parquet(source)
     widest = max(TIMEFRAME_MINUTES[x] for x in intervals)
-    cutoff = trades.agg((F.max("ts") - F.expr(f"INTERVAL {lateness}")
-                         - F.expr(f"INTERVAL {widest} MINUTES")).alias("c")).first()["c"]
+    if watermark is not None:
+        cutoff = watermark - dt.timedelta(minutes=widest)
+    else:
+        cutoff = trades.agg((F.max("ts") - F.expr(f"INTERVAL {lateness}")
+                             - F.expr(f"INTERVAL {widest} MINUTES")).alias("c")).first()["c"]
     if cutoff is None:
         return emitted.limit(0)
     recent = trades.filter(F.col("ts") >= F.lit(cutoff))
