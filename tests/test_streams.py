@@ -81,3 +81,34 @@ def test_landed_glob_matches_only_its_table(spark, sf0001):
     from wickline.streaming.common import landed_glob
     path = landed_glob(sf0001, "trades")
     assert spark.read.schema(TRADES).parquet(path).count() == read_table(spark, sf0001, "trades").count()
+
+
+def _shuffled_split(tables_dir: str, name: str, parts: int, seed: int) -> str:
+    """Copy one landed table into ``parts`` files with its rows in a shuffled order."""
+    import numpy as np
+    folder = tempfile.mkdtemp(prefix=f"wickline-{name}-mixed-")
+    table = pq.read_table(os.path.join(tables_dir, f"{name}.parquet"))
+    table = table.take(np.random.default_rng(seed).permutation(table.num_rows))
+    step = -(-table.num_rows // parts)
+    for i in range(parts):
+        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
+    return folder
+
+
+def test_ingest_stream_is_order_free(spark, sf0001):
+    src = _shuffled_split(sf0001, "bar_responses", 4, seed=3)
+    root = tempfile.mkdtemp(prefix="wickline-ingest-mixed-")
+    got = SC.run_ingest_stream(spark, src, root, max_files=1)
+    ordered = SC.run_ingest_stream(spark, _split(sf0001, "bar_responses", 1),
+                                   tempfile.mkdtemp(prefix="wickline-ingest-one-"))
+    assert_same_rows(got.toPandas(), ordered.toPandas())
+    again = SC.run_ingest_stream(spark, src, root, max_files=1)
+    assert_same_rows(again.toPandas(), got.toPandas())
+
+
+def test_rsi_stream_is_order_free(spark, sf0001):
+    src = _shuffled_split(sf0001, "candle_log", 5, seed=11)
+    root = tempfile.mkdtemp(prefix="wickline-rsi-mixed-")
+    got = SC.run_rsi_stream(spark, src, root, max_files=1)
+    want = rsi_lookback(latest_revisions(read_table(spark, sf0001, "candle_log")))
+    assert_same_rows(got.select("symbol", "interval", "open_time", "rsi").toPandas(), want.toPandas())
