@@ -106,3 +106,14 @@ def test_quarantine_tables_are_written(spark, sf0001):
     assert set(r["reason"] for r in rejected.select("reason").distinct().collect()) <= \
         {"null_ts", "null_price", "nan_price", "bad_price"}
     assert spark.read.parquet(f"{root}/responses").count() >= 0
+
+
+def test_ingest_can_key_by_pair(spark, sf0001):
+    from wickline.plans import ingest as P
+    from wickline.schemas import CANDLE_LOG
+    root = tempfile.mkdtemp(prefix="wickline-pairs-")
+    table = P.run_ingest(spark, read_table(spark, sf0001, "watchlist"), read_table(spark, sf0001, "bar_responses"),
+                         spark.createDataFrame([], CANDLE_LOG), P.CandleStore(spark, root), 1774828800000,
+                         key_by_pair=True)
+    symbols = {r["symbol"] for r in table.select("symbol").distinct().collect()}
+    assert symbols and all("/" in s for s in symbols)
