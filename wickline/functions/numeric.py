@@ -41,7 +41,8 @@ def scaled_round(x: Column, places: int) -> tuple[Column, Column]:
     if not 0 <= places <= 6:
         raise ValueError("places must lie in 0..6")
     scale = float(10 ** places)
-    ax = F.abs(x)
+    # Infinities and NaN never reach the integer step (callers print them apart).
+    ax = F.when(F.abs(x) < float("inf"), F.abs(x)).otherwise(F.lit(0.0))
     k = F.floor(ax * scale)
     c = ax * 134217729.0
     hi = c - (c - ax)

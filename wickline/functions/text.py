@@ -29,12 +29,15 @@ def fixed2(x) -> Column:
     ties to even, the way Python's ``format(x, '.2f')`` prints it.
     """
     x = col_of(x)
-    cents, negative = scaled_round(x, 2)
-    sign = F.when(negative & (cents > 0), F.lit("-")).otherwise(F.lit(""))
+    cents, _ = scaled_round(x, 2)
+    # Python keeps the sign of values that round to zero ("-0.00"), that of
+    # -0.0 included; the text form of the double carries that sign.
+    sign = F.when(F.startswith(x.cast("string"), F.lit("-")), F.lit("-")).otherwise(F.lit(""))
     text = F.concat(sign, F.format_string("%d.%02d", F.floor(cents / 100).cast("long"),
                                           F.pmod(cents, F.lit(100))))
     return F.when(x.isNull(), F.lit(None).cast("string")) \
-        .when(F.isnan(x), F.lit("nan")).otherwise(text)
+        .when(F.isnan(x), F.lit("nan")) \
+        .when(x == float("inf"), F.lit("inf")).when(x == float("-inf"), F.lit("-inf")).otherwise(text)
 
 
 def alert_message(symbol, interval, local_time, rsi) -> Column:
