@@ -68,9 +68,11 @@ def _replay(tables_dir: str, threshold: float = 30.0) -> dict:
     return out
 
 
-def test_poll_replay_matches_sequential_replay(spark, sf001):
-    got = alerts.poll_replay(spark, sf001).toPandas()
-    want = _replay(sf001)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_poll_replay_matches_sequential_replay(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    got = alerts.poll_replay(spark, tables_dir).toPandas()
+    want = _replay(tables_dir)
     assert len(got) == len(want) and len(want) > 0
     for r in got.itertuples(index=False):
         rsi, at = want[(r.symbol, r.interval, r.open_time)]

@@ -7,8 +7,9 @@ table at that fetch time.  The replay is set-based, not a loop:
 
 * every response gets its global sequence number (a bucketed ranking);
 * within one stored series the successive table versions are replayed in a
-  grouped pandas function: only that series' own rows are involved, and each
-  version yields its second-newest candle and how long the version lasts;
+  grouped pandas function: only that series' own rows are involved, two per
+  response (no other row of a response can be among the two newest candles),
+  and each version yields its second-newest candle and how long it lasts;
 * a candidate of version v alerts at the first run, from v's own run on and
   before the series' next version, whose time has reached the candle's end;
   that first run comes from a suffix minimum over runs and candle ends
@@ -20,7 +21,7 @@ table at that fetch time.  The replay is set-based, not a loop:
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,16 +42,17 @@ VERSIONS = T.StructType([
 def _second_newest_per_version(threshold: float):
     def versions(pdf: pd.DataFrame) -> pd.DataFrame:
         # Self-contained: runs in Python workers that need not import this package.
-        import bisect
         pdf = pdf.sort_values(["seq", "open_time"], kind="stable")
-        table, keys, out = {}, [], []
+        # Candles are only ever added, so one that drops below the newest two
+        # never comes back: the table needs only its two newest candles.
+        table, out = {}, []
         for seq, rows in pdf.groupby("seq", sort=True):
             for t, r in zip(rows["open_time"].tolist(), rows["rsi"].tolist()):
-                if t not in table:
-                    bisect.insort(keys, t)
                 table[t] = r
-            if len(keys) >= 2:
-                second = keys[-2]
+            for t in sorted(table)[:-2]:
+                del table[t]
+            if len(table) >= 2:
+                second = min(table)
                 out.append((int(second), table[second], int(seq)))
             else:
                 out.append((None, None, int(seq)))
@@ -72,8 +74,12 @@ def replay_alerts(responses: DataFrame, landed_ledger: DataFrame, period: int =
     runs = trailing(resp.select("symbol", "interval", "fetched_at"), [], "fetched_at", span=day,
                     tiebreak=["symbol", "interval"]) \
         .select("symbol", "interval", "fetched_at", F.col("_pos").alias("seq"))
-    rows = poll_rows(resp, period, zone).join(
-        runs.withColumnRenamed("symbol", "pair"), ["pair", "interval", "fetched_at"])
+    rows = poll_rows(resp, period, zone)
+    # Only a response's two newest rows can ever be among a series' two newest
+    # candles, so the per-series replay receives two rows per response.
+    per_response = Window.partitionBy("pair", "interval", "fetched_at").orderBy(F.col("open_time").desc())
+    rows = rows.withColumn("_r", F.row_number().over(per_response)).filter(F.col("_r") <= 2).drop("_r")
+    rows = rows.join(runs.withColumnRenamed("symbol", "pair"), ["pair", "interval", "fetched_at"])
     cands = rows.select("symbol", "interval", "open_time", "rsi", "seq") \
         .groupBy("symbol", "interval").applyInPandas(_second_newest_per_version(threshold), VERSIONS)
     cid = ["symbol", "interval", "open_time", "seq"]
