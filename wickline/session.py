@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -24,14 +26,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Spark's ``setCheckpointDir`` appends a random folder to what it is given;
-    the setting itself is the shared root, so that is read first.
+    the setting itself is the shared root, so that is read first.  A session
+    that runs in one process may leave it unset and gets a temporary folder; on
+    a cluster that folder would not be shared, so there it must be set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="wickline-")
     if not root:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that write state need a shared folder"
+            "spark.checkpoint.dir is not set: jobs that write state need a folder that all executors share"
         )
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
