@@ -7,11 +7,16 @@ conversation of the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.llm.common import read
+from wickline.llm.common import held_out, new_folder, read
 from wickline.llm.decontamination import contamination
+from wickline.llm.mixing import mixture
 from wickline.llm.simhash import simhash_groups
+from wickline.llm.tokens import SHARD, token_index, write_tokens
+from wickline.llm.toxicity import learn, toxicity_scores
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,3 +27,36 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure how much of each document are passages of the benchmark."""
     return contamination(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def learned_toxicity(spark: SparkSession, tables_dir: str):
+    """Examples from the labelled documents outside the held-out third."""
+    labels = read(spark, tables_dir, "labels").where(~held_out("doc_id")).select("doc_id", "toxic")
+    return learn(read(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for toxicity from its nearest labelled examples."""
+    scores = toxicity_scores(read(spark, tables_dir, "documents"), learned_toxicity(spark, tables_dir))
+    return scores.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw the documents of a training mixture: doc_id, source and pass of every copy."""
+    return mixture(read(spark, tables_dir, "documents")).select("doc_id", "source", "epoch", "n_chars")
+
+
+def token_files(docs: DataFrame) -> DataFrame:
+    """Write documents as token files to the shared folder and index what was written.
+
+    The tokenizer file lies in the folder named by the environment variable
+    TOKENIZER_DIR.
+    """
+    path = new_folder(docs.sparkSession, "tokens")
+    write_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path)
+    return token_index(docs.sparkSession.read.schema(SHARD).parquet(path))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents into token files and say where each one's ids lie."""
+    return token_files(read(spark, tables_dir, "documents"))
