@@ -10,11 +10,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline.llm.common import held_out, new_folder, read
 from wickline.llm.decontamination import contamination
+from wickline.llm.language import identify_languages, learn_languages
 from wickline.llm.mixing import mixture
 from wickline.llm.simhash import simhash_groups
+from wickline.llm.substrings import remove_repeats
 from wickline.llm.tokens import SHARD, token_index, write_tokens
 from wickline.llm.toxicity import learn, toxicity_scores
 
@@ -60,3 +63,16 @@ def token_files(docs: DataFrame) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode all documents into token files and say where each one's ids lie."""
     return token_files(read(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language with a model learned outside the held-out third."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    found = identify_languages(docs, learn_languages(docs.where(~held_out("doc_id"))))
+    return found.select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove passages of 50 or more words that stand in an earlier document too."""
+    found = remove_repeats(read(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -26,14 +26,18 @@ _encoders: dict[str, "Encoder"] = {}
 _STARTS_PIECE = np.zeros(256, dtype=bool)
 _STARTS_PIECE[0x21:] = True
 _STARTS_PIECE[[0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = False
+_LETTER, _MARK = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+_MARK[list(b"\n.,;:!?|)")] = True
 
 
 class Encoder:
     """Encodes texts with a byte-level BPE tokenizer file, each different piece of text once.
 
-    Such a tokenizer never merges across a space that a word follows, so texts
-    are cut there and the pieces' ids strung together: the same ids as for the
-    whole text, at a fraction of the work.
+    Such a tokenizer never merges across a space or line end that a word
+    follows, nor across a letter and a punctuation mark, so texts are cut there
+    and the pieces' ids strung together: the same ids as for the whole text, at
+    a fraction of the work.
     """
 
     def __init__(self, path: str):
@@ -57,7 +61,9 @@ class Encoder:
         """The ids of all texts, ``end_id`` after each, and the position after each text's last id."""
         data, offsets = text_bytes(texts)
         cut = np.zeros(len(data) + 1, dtype=bool)
-        cut[:-2] = (data[:-1] == 32) & _STARTS_PIECE[data[1:]]
+        if len(data):
+            cut[:-2] = (data[:-1] == 32) & _STARTS_PIECE[data[1:]]
+            cut[1:-1] |= ((data[:-1] == 10) & _STARTS_PIECE[data[1:]]) | (_LETTER[data[:-1]] & _MARK[data[1:]])
         cut[offsets] = True
         bounds = np.flatnonzero(cut)
         pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data))
