@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm.common import held_out, new_folder, read
 from wickline.llm.decontamination import contamination
+from wickline.llm.webpages import extract_text
 from wickline.llm.language import identify_languages, learn_languages
 from wickline.llm.mixing import mixture
 from wickline.llm.simhash import simhash_groups
@@ -76,3 +77,8 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """Remove passages of 50 or more words that stand in an earlier document too."""
     found = remove_repeats(read(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    return extract_text(read(spark, tables_dir, "pages").select("page_id", "url", "html"))
