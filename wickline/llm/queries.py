@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from wickline.llm.common import held_out, new_folder, read
 from wickline.llm.decontamination import contamination
-from wickline.llm.webpages import extract_text
+from wickline.llm.embeddings import near_duplicates
 from wickline.llm.language import identify_languages, learn_languages
 from wickline.llm.mixing import mixture
 from wickline.llm.simhash import simhash_groups
 from wickline.llm.substrings import remove_repeats
 from wickline.llm.tokens import SHARD, token_index, write_tokens
 from wickline.llm.toxicity import learn, toxicity_scores
+from wickline.llm.webpages import extract_text
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,3 +83,8 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract the main text of every web page."""
     return extract_text(read(spark, tables_dir, "pages").select("page_id", "url", "html"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link embeddings of equal label with a cosine of 0.93 or more and name their groups."""
+    return near_duplicates(read(spark, tables_dir, "embeddings"), threshold=0.93)
