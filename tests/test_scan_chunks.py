@@ -20,7 +20,6 @@ def tiny_chunks(monkeypatch):
     monkeypatch.setattr(scan, "DEFAULT_BUCKET_ROWS", 3)
     monkeypatch.setattr(scan, "_EXPONENT_BUDGET", 0.3)
     # Materialise every shared input, however small, so that path runs too.
-    monkeypatch.setattr(scan, "MATERIALIZE_MIN_BYTES", 0)
     assert scan.chunk_rows(13 / 14) == 4
 
 

@@ -3,6 +3,7 @@ and a restart from the checkpoint changes nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -41,7 +42,42 @@ def test_dedup_stream_passes_each_trade_once(spark, sf0001, trades_dir):
     want = read_table(spark, sf0001, "trades").dropDuplicates(["symbol", "tick_id"])
     assert_same_rows(got.toPandas(), want.toPandas())
     again = ST.run_dedup(spark, trades_dir, f"{root}/out", f"{root}/ck", max_files=1)
-    assert again.count() == got.count()
+    assert_same_rows(again.toPandas(), got.toPandas())
+
+
+def _trade(tick_id: int, hours: float, price: float | None = 1.0):
+    return ("A/USDT", dt.datetime(2026, 3, 1) + dt.timedelta(hours=hours), tick_id, price, 2.0)
+
+
+def _land(spark, folder: str, *rows) -> None:
+    """Add one file with made-up trades to a folder."""
+    pdf = spark.createDataFrame(list(rows), TRADES).toArrow()
+    pq.write_table(pdf, os.path.join(folder, f"part-{len(os.listdir(folder)):03d}.parquet"))
+
+
+def test_dedup_stream_keeps_very_late_trades_once(spark):
+    src, root = tempfile.mkdtemp(prefix="wickline-late-"), tempfile.mkdtemp(prefix="wickline-late-out-")
+    run = lambda: sorted(r["tick_id"] for r in ST.run_dedup(spark, src, f"{root}/out", f"{root}/ck", max_files=1).collect())
+    _land(spark, src, _trade(1, 240))
+    _land(spark, src, _trade(2, 250), _trade(1, 240))
+    _land(spark, src, _trade(3, 24), _trade(3, 24))  # nine days late, and twice
+    assert run() == [1, 2, 3]
+    _land(spark, src, _trade(3, 24), _trade(4, 0))
+    assert run() == [1, 2, 3, 4]
+    assert run() == [1, 2, 3, 4]
+
+
+def test_candle_stream_counts_late_trades_and_survives_restarts(spark):
+    src, root = tempfile.mkdtemp(prefix="wickline-late-"), tempfile.mkdtemp(prefix="wickline-late-out-")
+    run = lambda: ST.run_candles(spark, src, f"{root}/out", f"{root}/ck", ("1h", "1w"), max_files=1).toPandas()
+    want = lambda: candles_from_ticks(spark.read.schema(TRADES).parquet(src), ["1h", "1w"]).toPandas()
+    _land(spark, src, *[_trade(k, k / 4, 1.0 + k) for k in range(6)], _trade(50, 72, None))  # the newest is rejected
+    assert_same_rows(run(), want())
+    assert_same_rows(run(), want())
+    _land(spark, src, _trade(7, 400))
+    _land(spark, src, _trade(8, 0.1, 99.0), _trade(9, 30))  # late for a candle that was emitted, and for a new one
+    assert_same_rows(run(), want())
+    assert_same_rows(run(), want())
 
 
 def test_candle_stream_equals_batch_candles(spark, sf0001, trades_dir):
@@ -50,7 +86,7 @@ def test_candle_stream_equals_batch_candles(spark, sf0001, trades_dir):
     want = candles_from_ticks(read_table(spark, sf0001, "trades"), ["1m", "1h"])
     assert_same_rows(got.toPandas(), want.toPandas())
     again = ST.run_candles(spark, trades_dir, f"{root}/out", f"{root}/ck", ("1m", "1h"), max_files=1)
-    assert again.count() == got.count()
+    assert_same_rows(again.toPandas(), want.toPandas())
 
 
 def test_rsi_stream_equals_poll_window_rsi(spark, sf0001):

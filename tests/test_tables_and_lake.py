@@ -38,6 +38,17 @@ def test_lake_round_trip_pruning_and_rerun(spark, sf0001):
     assert all(m["date_text"].count("-") == 2 and not m["date_text"].split("-")[1].startswith("0") for m in meta)
 
 
+def test_lake_keeps_nan_apart_from_null_and_columns_of_single_files(spark):
+    root = "file:" + tempfile.mkdtemp(prefix="wickline-lake-nan-")
+    rows = spark.createDataFrame([("A", "1h", 0, float("nan")), ("A", "1h", 3600000, None), ("A", "1h", 7200000, 1.5)],
+                                 "symbol string, interval string, open_time long, close double")
+    L.write_lake(rows, root)
+    L.write_lake(rows.withColumn("symbol", F.lit("B")).withColumn("extra", F.lit(7)), root)
+    back = L.scan_lake(spark, root)
+    assert back.where("isnan(close)").count() == 2 and back.where("close is null").count() == 2
+    assert sorted(r["extra"] or 0 for r in back.collect()) == [0, 0, 0, 7, 7, 7]
+
+
 def test_lake_scan_without_match_is_empty(spark, sf0001):
     from wickline.jobs.lake import LAKE_SCAN
     root = tempfile.mkdtemp(prefix="wickline-lake-empty-")
@@ -105,7 +116,7 @@ def test_quarantine_tables_are_written(spark, sf0001):
     rejected = spark.read.parquet(f"{root}/trades")
     assert set(r["reason"] for r in rejected.select("reason").distinct().collect()) <= \
         {"null_ts", "null_price", "nan_price", "bad_price"}
-    assert spark.read.parquet(f"{root}/responses").count() >= 0
+    assert spark.read.parquet(f"{root}/responses").count() > 0
 
 
 def test_ingest_can_key_by_pair(spark, sf0001):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.text import base_symbol as base_of, clean_symbol
+from wickline.functions.timeframes import TIMEFRAME_MINUTES
 from wickline.functions.timeutil import DEFAULT_ZONE, epoch_millis as to_millis, local_minute_text, to_timestamp_ms
 from wickline.jobs.common import DEFAULT_AS_OF, stored_candles
 from wickline.operators import ticks as TK
@@ -114,11 +115,10 @@ def union_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candles_from_ticks(spark: SparkSession, tables_dir: str, intervals: list[str] | None = None) -> DataFrame:
     """OHLCV candles from raw trades; by default at every label of the timeframe table."""
     if intervals is None:
-        labels = read_table(spark, tables_dir, "timeframes").select("interval").distinct()
-        count = labels.count()
-        if count > 64:
-            raise ValueError(f"the timeframe table lists {count} labels; expected a short list")
-        intervals = sorted(r["interval"] for r in labels.collect())
+        known = F.col("interval").isin(*TIMEFRAME_MINUTES)
+        unknown = F.raise_error(F.concat(F.lit("unknown timeframe label: "), "interval")).cast("string")
+        labels = read_table(spark, tables_dir, "timeframes").select(F.when(known, F.col("interval")).otherwise(unknown).alias("interval"))
+        intervals = sorted(r["interval"] for r in labels.distinct().collect())  # the known labels at most
     return TK.candles_from_ticks(read_table(spark, tables_dir, "trades"), intervals)
 
 

@@ -7,27 +7,33 @@ same result.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.timeutil import DEFAULT_ZONE
 from wickline.plans.alerts import DEFAULT_BOT_NAME
-from wickline.session import state_dir
+from wickline.session import state_dir, use_utc
 from wickline.sources.tables import read_table
 from wickline.streaming import candles as SC
 from wickline.streaming import trades as ST
 from wickline.streaming.common import landed_glob
 
 
-def stream_dedup_trades(spark: SparkSession, tables_dir: str, lateness: str = "3 days") -> DataFrame:
+def stream_dedup_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trade of the feed once, late ones included."""
+    use_utc(spark)
     root = state_dir(spark, "stream_dedup_trades", tables_dir)
-    return ST.run_dedup(spark, landed_glob(tables_dir, "trades"), f"{root}/out", f"{root}/checkpoint", lateness)
+    return ST.run_dedup(spark, landed_glob(tables_dir, "trades"), f"{root}/out", f"{root}/checkpoint")
 
 
 def stream_candles(spark: SparkSession, tables_dir: str, intervals: tuple[str, ...] = ("1m", "5m", "1h"),
-                   lateness: str = "3 days") -> DataFrame:
+                   lateness_days: float = 3) -> DataFrame:
+    """Candles of the trade feed, each as last emitted."""
+    use_utc(spark)
     root = state_dir(spark, "stream_candles", tables_dir)
     return ST.run_candles(spark, landed_glob(tables_dir, "trades"), f"{root}/out", f"{root}/checkpoint",
-                          intervals, lateness)
+                          intervals, dt.timedelta(days=lateness_days))
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str, period: int = 14, zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.numeric import is_missing, round_exact, safe_log_ratio
-from wickline.operators.scan import ema, previous, share, trailing
+from wickline.operators.scan import ema, previous, materialise, trailing
 
 SERIES = ["symbol", "interval"]
 
@@ -291,7 +291,7 @@ def indicator_panel(stored: DataFrame, period: int = 14, bb_window: int = 20, bb
     keys = list(keys)
     key = [*keys, order]
     # Three scans read the same candles: fold and shuffle them once.
-    stored = share(stored.select(*key, "high", "low", "close"))
+    stored = materialise(stored.select(*key, "high", "low", "close"))
     k_all = max(2, min_window)
     a = trailing(stored.select(*key, "close"), keys, order, ["close"], k=k_all)
     closes_all = _values("close")

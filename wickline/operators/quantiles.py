@@ -44,14 +44,14 @@ def order_statistics(values: DataFrame, keys: Sequence[str], value: str, targets
     (keys..., tid, r) with 0 <= r < count of the group.  Returns
     (keys..., tid, value).
     """
-    from wickline.operators.scan import share
+    from wickline.operators.scan import materialise
     keys = list(keys)
     levels: list[str] = []
     pending = targets.select(*keys, "tid", "r")
     resolved = []
     # Every level reads the values again; materialise them once so the
     # upstream plan is not replayed per level.
-    base = share(values.select(*keys, F.col(value).alias("_v")))
+    base = materialise(values.select(*keys, F.col(value).alias("_v")))
     rows = base
     for i, per_octave in enumerate(LEVELS):
         col = f"_b{i}"
@@ -70,7 +70,7 @@ def order_statistics(values: DataFrame, keys: Sequence[str], value: str, targets
             .withColumn("r", F.col("r") - F.col("_before"))
         # At most two rows per quantile and group: materialise to keep each
         # level's plan from embedding all earlier levels.
-        hit = share(hit, force=True)
+        hit = materialise(hit)
         resolved.append(hit.filter(F.col("_lo") == F.col("_hi")).select(*keys, "tid", F.col("_lo").alias("value")))
         pending = hit.filter(F.col("_lo") != F.col("_hi")).select(*keys, *levels, col, "tid", "r")
         levels.append(col)

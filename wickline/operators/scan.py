@@ -70,7 +70,6 @@ def trailing(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str]
     if k > 1:
         b = b.withColumn("_in", F.collect_list(F.struct(*cols)).over(wb.rowsBetween(-(k - 1), 0)))
         aggs.append(F.max_by("_in", "_j").alias("_tail"))
-    b = share(b)
     chunks = b.groupBy(*keys, "_bucket").agg(*aggs)
     wc = Window.partitionBy(*keys).orderBy("_bucket")
     sel = [*keys, "_bucket",
@@ -89,38 +88,13 @@ def trailing(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str]
     return out
 
 
-MATERIALIZE = True
-# Below this estimated size, recomputing a shared input is cheaper than the
-# two jobs (compute and cache, then write) that materialising it costs.
-MATERIALIZE_MIN_BYTES = 256 << 20
+def materialise(df: DataFrame) -> DataFrame:
+    """Write rows to the shared checkpoint folder and go on from there.
 
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df`` (an upper bound built from file sizes), if available."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def share(df: DataFrame, force: bool = False) -> DataFrame:
-    """Materialise rows that two branches of the plan read.
-
-    The bucketed rows feed both the per-bucket table and the join back.
-    Without this, Spark recomputes them (and everything upstream, shuffles
-    included) once per branch, because the branches prune columns
-    differently and so never share an exchange.  A reliable checkpoint
-    writes them once to the shared checkpoint folder, keeps their
-    partitioning and cuts the lineage, so a lost executor does not replay
-    the upstream stages either.  Inputs that Catalyst estimates below
-    ``MATERIALIZE_MIN_BYTES`` are recomputed instead, unless ``force`` is
-    set because the point is to cut a lineage that grows step by step.
+    For recursions that follow one another: without it, each would recompute
+    all before it, once per branch of its plan.  A lost executor then costs a
+    reread.
     """
-    if not MATERIALIZE:
-        return df
-    size = None if force else estimated_bytes(df)
-    if size is not None and size < MATERIALIZE_MIN_BYTES:
-        return df
     from wickline.session import checkpoint_root
     checkpoint_root(df.sparkSession)
     held = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -182,7 +156,7 @@ def ema(df: DataFrame, keys: Sequence[str], order: str, channels: dict[str, Colu
         d = d.withColumn(f"_R_{n}", F.sum(f"_x_{n}").over(w))
     # The running sums feed the chunk table and the join back; materialise
     # them so neither branch replays the scans (and earlier recursions) above.
-    d = share(d)
+    d = materialise(d)
     chunks = d.groupBy(*keys, "_bucket", "_sub").agg(
         F.count(F.lit(1)).alias("_m"), *[F.sum(f"_x_{n}").alias(f"_R_{n}") for n in names])
     key_fields = [f for f in chunks.schema.fields if f.name in keys]

@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.session import state_dir
-
 
 def landed_glob(tables_dir: str, name: str) -> str:
     """A file-stream path for one landed table.
@@ -28,12 +26,6 @@ def read_stream(spark: SparkSession, source: str, schema: T.StructType, max_file
     return reader.parquet(source)
 
 
-def stream_dirs(spark: SparkSession, kind: str, tables_dir: str) -> tuple[str, str]:
-    """(output folder, checkpoint folder) of one streaming job for one input folder."""
-    root = state_dir(spark, f"stream_{kind}", tables_dir)
-    return posixpath.join(root, "out"), posixpath.join(root, "checkpoint")
-
-
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for an available-now query and surface its failure, if any."""
     query.awaitTermination()

@@ -1,11 +1,15 @@
 """Trade streams: exactly-once de-duplication and tumbling candles.
 
-Redelivered trades share (symbol, tick_id).  De-duplication keeps the key in
-state only while the watermark (newest trade time less the allowed lateness)
-has not passed it, so state stays bounded however long the stream runs.
-Candles are tumbling event-time windows in append mode: each is emitted once,
-when the watermark passes its end.  When the stream ends, the windows still
-open are closed by a final batch step over the trades that can fall in them.
+Redelivered trades share (symbol, tick_id) and are equal in all columns, so
+copies have the same trade day.  Every micro-batch is compared with the trades
+stored for its days and adds only new ones, however late they come; nothing is
+kept in memory between batches.  A micro-batch writes folders named after it,
+which a retry replaces.
+
+Candles are built from the stored trades.  A candle is emitted once the newest
+trade time seen has passed its end by the allowed lateness, and again if a
+later trade falls into it; the last emission counts.  When the input ends, the
+candles still open are computed from their trades.
 """
 
 from __future__ import annotations
@@ -13,111 +17,108 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from wickline.functions.timeframes import TIMEFRAME_MINUTES
+from wickline.functions.timeframes import TIMEFRAME_MINUTES, duration_ms
 from wickline.functions.timeutil import millis_of
-from wickline.operators.ticks import TRADE_KEY, valid_price
+from wickline.operators.ticks import TRADE_KEY, candles_from_ticks, valid_price
 from wickline.schemas import TRADES
+from wickline.sources.files import read_parquet_or_empty
 from wickline.streaming.common import read_stream, run_to_end
 
 CANDLE_COLUMNS = ["symbol", "interval", "open_time", "open", "high", "low", "close", "volume", "trades"]
+CANDLE_KEY = ["symbol", "interval", "open_time"]
+_STORED = T.StructType([*TRADES.fields, T.StructField("batch_id", T.LongType()), T.StructField("day", T.DateType())])
+_SEEN = T.StructType([T.StructField("newest", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
-def _window_spec(label: str) -> tuple[str, str | None]:
-    minutes = TIMEFRAME_MINUTES[label]
-    start = "4 days" if label == "1w" else None
-    return f"{minutes} minutes", start
+def _stored(spark: SparkSession, out: str) -> DataFrame:
+    return read_parquet_or_empty(spark, out, _STORED)
 
 
-def dedup_trades(stream: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """Each (symbol, tick_id) once; state is dropped once the watermark passes it."""
-    return stream.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(TRADE_KEY)
+def store_new(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """Add the trades of a micro-batch that are not stored yet; returns them as stored."""
+    spark = batch.sparkSession
+    batch = batch.withColumn("day", F.to_date("ts")).persist()
+    days = [r[0] for r in batch.select("day").distinct().collect()]
+    known = _stored(spark, out).where((F.col("batch_id") != batch_id) & F.col("day").isin(days)).select("day", *TRADE_KEY)
+    (batch.dropDuplicates(TRADE_KEY).join(known, ["day", *TRADE_KEY], "left_anti").select(*TRADES.fieldNames(), "day")
+     .write.mode("overwrite").partitionBy("day").parquet(f"{out}/batch_id={batch_id}"))
+    batch.unpersist()
+    return _stored(spark, out).where(F.col("batch_id") == batch_id)
 
 
-def run_dedup(spark: SparkSession, source: str, out: str, checkpoint: str, lateness: str = "3 days",
-              max_files: int | None = None) -> DataFrame:
-    stream = read_stream(spark, source, TRADES, max_files)
-    query = dedup_trades(stream, lateness).writeStream.format("parquet") \
-        .option("path", out).option("checkpointLocation", checkpoint) \
-        .outputMode("append").trigger(availableNow=True).start()
+def run_dedup(spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
+    """Every (symbol, tick_id) of the stream once, late ones included."""
+    query = (read_stream(spark, source, TRADES, max_files).writeStream
+             .foreachBatch(lambda batch, batch_id: store_new(batch, batch_id, out) and None)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_to_end(query)
-    return spark.read.schema(TRADES).parquet(out)
-
-
-def window_candles(stream: DataFrame, label: str) -> DataFrame:
-    """Tumbling OHLCV candles of one timeframe over a watermarked trade stream."""
-    duration, start = _window_spec(label)
-    win = F.window("ts", duration, startTime=start) if start else F.window("ts", duration)
-    order = F.struct("ts", "tick_id")
-    agg = stream.groupBy("symbol", win.alias("w")).agg(
-        F.min_by("price", order).alias("open"), F.max("price").alias("high"),
-        F.min("price").alias("low"), F.max_by("price", order).alias("close"),
-        F.sum("size").alias("volume"), F.count(F.lit(1)).alias("trades"))
-    return agg.select("symbol", F.lit(label).alias("interval"), millis_of("w.start").alias("open_time"),
-                      "open", "high", "low", "close", "volume", "trades")
-
-
-def run_candles(spark: SparkSession, source: str, out_root: str, checkpoint_root: str,
-                intervals: Sequence[str] = ("1m", "5m", "1h"), lateness: str = "3 days",
-                max_files: int | None = None, close_at_end: bool = True) -> DataFrame:
-    """One append-mode query per timeframe; returns every emitted candle.
-
-    With ``close_at_end`` the windows still open when the input is exhausted
-    are computed from the trades that can fall in them (those at or after the
-    final watermark less one window) and added, so the result covers all
-    trades read.
+    return _stored(spark, out).select(*TRADES.fieldNames())
+
+
+def _candles(trades: DataFrame, intervals: Sequence[str]) -> DataFrame:
+    """Candles of some stored trades, with their end in milliseconds."""
+    found = candles_from_ticks(trades.select(*TRADES.fieldNames()), list(intervals)).select(*CANDLE_COLUMNS)
+    return found.withColumn("end", F.col("open_time") + duration_ms("interval"))
+
+
+def _around(days: set[dt.date], intervals: Sequence[str]) -> list[dt.date]:
+    """All days whose trades can share a candle with a trade of ``days``."""
+    reach = range(-6, 7) if any(TIMEFRAME_MINUTES[x] > 1440 for x in intervals) else [0]
+    return sorted({d + dt.timedelta(days=k) for d in days for k in reach})
+
+
+def run_candles(spark: SparkSession, source: str, out: str, checkpoint: str,
+                intervals: Sequence[str] = ("1m", "5m", "1h"), lateness: dt.timedelta = dt.timedelta(days=3),
+                max_files: int | None = None) -> DataFrame:
+    """Candles of all trades of the stream, each as last emitted.
+
+    Under ``out`` lie the valid trades, the newest trade time each micro-batch
+    had seen, and the emissions.
     """
-    watermarks = []
     for label in intervals:
         if label not in TIMEFRAME_MINUTES:
             raise ValueError(f"unknown timeframe label: {label}")
-        stream = read_stream(spark, source, TRADES, max_files) \
-            .filter(F.col("ts").isNotNull() & valid_price())
-        out, ckpt = f"{out_root}/interval={label}", f"{checkpoint_root}/{label}"
-        query = window_candles(dedup_trades(stream, lateness), label).drop("interval") \
-            .writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt) \
-            .outputMode("append").trigger(availableNow=True).start()
-        run_to_end(query)
-        watermarks.append(_final_watermark(query))
-    emitted = spark.read.parquet(out_root).select(*CANDLE_COLUMNS)
-    if not close_at_end:
-        return emitted
-    known = None if any(w is None for w in watermarks) else min(watermarks)
-    return emitted.unionByName(_open_windows(spark, source, emitted, intervals, lateness, known))
-
-
-def _final_watermark(query) -> dt.datetime | None:
-    """The event-time watermark a finished query reached, from its last progress report."""
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark:
-        return None
-    return dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
-
-
-def _open_windows(spark: SparkSession, source: str, emitted: DataFrame, intervals: Sequence[str],
-                  lateness: str, watermark: dt.datetime | None = None) -> DataFrame:
-    """Candles of windows the stream left open at its end.
-
-    Every open window starts after the final watermark less the widest
-    window, so only trades from there on are read (the bound is a literal
-    filter, pushed into the Parquet scan).  The watermark comes from the
-    queries' progress; without it, it is derived from the newest trade.
-    Windows the stream already emitted are removed by key.
-    """
-    from wickline.operators.ticks import candles_from_ticks
-    trades = spark.read.schema(TRADES).parquet(source)
-    widest = max(TIMEFRAME_MINUTES[x] for x in intervals)
-    if watermark is not None:
-        cutoff = watermark - dt.timedelta(minutes=widest)
-    else:
-        cutoff = trades.agg((F.max("ts") - F.expr(f"INTERVAL {lateness}")
-                             - F.expr(f"INTERVAL {widest} MINUTES")).alias("c")).first()["c"]
-    if cutoff is None:
-        return emitted.limit(0)
-    recent = trades.filter(F.col("ts") >= F.lit(cutoff))
-    closing = candles_from_ticks(recent, list(intervals))
-    return closing.join(emitted.select("symbol", "interval", "open_time"),
-                        ["symbol", "interval", "open_time"], "left_anti")
+    late = int(lateness.total_seconds() * 1000)
+    day_of = lambda ms: dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).date()
+
+    def newest_before(batch_id: int | None) -> int | None:
+        seen = read_parquet_or_empty(spark, f"{out}/seen", _SEEN)
+        seen = seen if batch_id is None else seen.where(F.col("batch_id") < batch_id)
+        return seen.agg(F.max("newest")).first()[0]
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        fresh = store_new(batch, batch_id, f"{out}/trades")
+        before, newest = newest_before(batch_id), fresh.agg(F.max(millis_of("ts"))).first()[0]
+        if newest is None:
+            return
+        now = newest if before is None else max(before, newest)
+        touched = {r[0] for r in fresh.select("day").distinct().collect()}
+        first = min(touched) if before is None else day_of(before - late)
+        closing = {first + dt.timedelta(days=k) for k in range((day_of(now - late) - first).days + 1)}
+        trades = _stored(spark, f"{out}/trades").where(
+            (F.col("batch_id") <= batch_id) & F.col("day").isin(_around(touched | closing, intervals)))
+        keys = _candles(fresh, intervals).select(*CANDLE_KEY, F.lit(True).alias("touched"))
+        due = F.col("touched").isNotNull() if before is None else F.col("touched").isNotNull() | (F.col("end") > before - late)
+        (_candles(trades, intervals).where(F.col("end") <= now - late).join(keys, CANDLE_KEY, "left").where(due)
+         .select(*CANDLE_COLUMNS).write.mode("overwrite").parquet(f"{out}/emitted/batch_id={batch_id}"))
+        spark.createDataFrame([(now,)], "newest long").write.mode("overwrite").parquet(f"{out}/seen/batch_id={batch_id}")
+
+    stream = read_stream(spark, source, TRADES, max_files).filter(F.col("ts").isNotNull() & valid_price())
+    run_to_end(stream.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
+               .trigger(availableNow=True).start())
+
+    trades = _stored(spark, f"{out}/trades")
+    newest = newest_before(None)
+    if newest is None:
+        return _candles(trades, intervals).select(*CANDLE_COLUMNS)
+    schema = _candles(trades, intervals).select(*CANDLE_COLUMNS).schema.add("batch_id", "long")
+    last = Window.partitionBy(*CANDLE_KEY).orderBy(F.desc("batch_id"))
+    closed = (read_parquet_or_empty(spark, f"{out}/emitted", schema).withColumn("n", F.row_number().over(last))
+              .where("n = 1").select(*CANDLE_COLUMNS))
+    since = day_of(newest - late - max(TIMEFRAME_MINUTES[x] for x in intervals) * 60_000)
+    still_open = _candles(trades.where(F.col("day") >= F.lit(since)), intervals).where(F.col("end") > newest - late)
+    return closed.unionByName(still_open.select(*CANDLE_COLUMNS))
