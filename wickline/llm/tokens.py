@@ -21,6 +21,16 @@ SHARD = ("first_doc long, part int, n_tokens long, doc_ids array<long>, doc_ends
 REMEMBERED = 1_000_000
 _encoders: dict[str, "Encoder"] = {}
 
+
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: itself if printable, else from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(0x100 + k) for k, b in enumerate(others)}
+
+
+_BYTE_LETTERS = _byte_letters()
+
 #: A space starts a new piece unless white space may follow it; the lead bytes
 #: C2, E1, E2 and E3 begin all white space outside ASCII.
 _STARTS_PIECE = np.zeros(256, dtype=bool)
@@ -45,12 +55,22 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = [p for p in pieces if p not in self.known]
+        new = []
+        for piece in pieces:
+            if piece in self.known:
+                continue
+            word = piece[1:] if piece[:1] == " " else piece
+            if word.isalpha() and max(word) < "\u0250":  # one Latin word: nothing to split, only to merge
+                letters = piece.encode("utf-8").decode("latin-1").translate(_BYTE_LETTERS)
+                self.known[piece] = np.array([t.id for t in self.model.tokenize(letters)], dtype=np.uint32).tobytes()
+            else:
+                new.append(piece)
         for at in range(0, len(new), 10_000):
             some = new[at:at + 10_000]
             for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
