@@ -4,7 +4,7 @@
 
 JOB is a job name such as ``rsi_alerts`` or ``indicator_panel``; TABLES_DIR the
 folder with the landed ``<table>.parquet`` files; OUTPUT the folder the result
-is written to (replaced if present).  Parameter values are read as Python
+is written to, which must not exist yet.  Parameter values are read as Python
 literals when they parse as one (``--param as_of=1774828800000``), else as
 text.  Run it with ``spark-submit`` to use a cluster's configuration.
 """
@@ -27,7 +27,7 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
-                if name in ("alert_store", "candle_store", "lake_root"):
+                if name in ("alert_store", "candle_store", "lake_root", "research_lake_root"):
                     continue
                 jobs[name.removesuffix("_job")] = fn
     return jobs
@@ -54,5 +54,5 @@ def main(argv: list[str] | None = None) -> int:
         params[name] = _value(text)
     spark = SparkSession.builder.appName(f"wickline-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.tables_dir, **params)
-    result.write.mode("overwrite").parquet(args.output)
+    result.write.parquet(args.output)
     return 0

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from wickline.functions.numeric import scaled_round, col_of
 
-ALERT_PREFIX = "⚠️ RSI "  # warning sign, then the word RSI
+WARNING_SIGN = "⚠️"
 RSI_UNDER_30 = "RSI_UNDER_30"
+RSI_OVER_70 = "RSI_OVER_70"
+ADX_OVER_25 = "ADX_OVER_25"
 FETCH_ERROR_PREFIX = "error al buscar informacion de "
 
 
@@ -40,7 +42,7 @@ def fixed2(x) -> Column:
         .when(x == float("inf"), F.lit("inf")).when(x == float("-inf"), F.lit("-inf")).otherwise(text)
 
 
-def alert_message(symbol, interval, local_time, rsi) -> Column:
-    """Three-line alert text: warning sign with symbol and interval, local time, RSI to 2 places."""
-    return F.concat(F.lit(ALERT_PREFIX), col_of(symbol), F.lit(" "), col_of(interval),
-                    F.lit("\n"), col_of(local_time), F.lit("\nRSI = "), fixed2(rsi))
+def alert_message(symbol, interval, local_time, value, name: str = "RSI") -> Column:
+    """Three-line alert text: warning sign, indicator, symbol and interval; local time; value to 2 places."""
+    return F.concat(F.lit(f"{WARNING_SIGN} {name} "), col_of(symbol), F.lit(" "), col_of(interval),
+                    F.lit("\n"), col_of(local_time), F.lit(f"\n{name} = "), fixed2(value))

@@ -41,14 +41,3 @@ def duration_ms(interval) -> Column:
     return F.when(found.isNotNull(), found).otherwise(
         F.raise_error(F.concat(F.lit("unknown timeframe label: "),
                                F.coalesce(interval, F.lit("NULL"))))).cast("long")
-
-
-def bucket_offset_ms(interval) -> Column:
-    """Grid offset of a timeframe: 4 days for weeks so they start Monday, else 0."""
-    return F.when(col_of(interval) == "1w", F.lit(WEEK_OFFSET_MS)).otherwise(F.lit(0)).cast("long")
-
-
-def candle_open(ms, d_ms, offset_ms) -> Column:
-    """Open time of the candle of length ``d_ms`` holding epoch ms ``ms``."""
-    ms, d_ms, offset_ms = col_of(ms), col_of(d_ms), col_of(offset_ms)
-    return ms - F.pmod(ms - offset_ms, d_ms)

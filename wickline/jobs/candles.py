@@ -13,6 +13,7 @@ from wickline.functions.timeutil import (DEFAULT_ZONE, local_minute_text, local_
                                          to_timestamp_ms, utc_calendar)
 from wickline.jobs.common import DEFAULT_AS_OF, stored_candles
 from wickline.operators import stored as S
+from wickline.plans.repair import repaired_candles
 from wickline.schemas import CANDLE_COLUMNS, CANDLE_LOG, CANDLES
 from wickline.session import state_dir
 from wickline.sources.tables import read_table
@@ -67,11 +68,20 @@ def latest_open_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def previous_candle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Second-newest candle of every series: the one the alert rule inspects."""
-    return S.nth_newest(stored_candles(spark, tables_dir), 2)
+    return S.nth_newest(stored_candles(spark, tables_dir, newest=2), 2)
+
+
+def gap_repair(spark: SparkSession, tables_dir: str, since: int = 0, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The stored table repaired with backfilled history from ``since`` on, written as a table of its own."""
+    repaired = repaired_candles(read_table(spark, tables_dir, "candle_log"),
+                                read_table(spark, tables_dir, "history_pages"), since, zone)
+    path = f"{state_dir(spark, 'repaired_candles', tables_dir)}/since={int(since)}"
+    repaired.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def last_n_candles(spark: SparkSession, tables_dir: str, limit: int = 30) -> DataFrame:
-    return S.newest(stored_candles(spark, tables_dir), limit)
+    return stored_candles(spark, tables_dir, newest=limit)
 
 
 def time_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,12 +26,12 @@ def _values(field: str = "close") -> Column:
 
 
 def log_returns(stored: DataFrame, keys: Sequence[str] = SERIES, order: str = "open_time",
-                column: str = "close") -> DataFrame:
+                column: str = "close", keep: Sequence[str] = ()) -> DataFrame:
     """ln(close / previous close); NULL on the first row, after a missing close
-    or when the ratio is not positive."""
+    or when the ratio is not positive.  Columns named in ``keep`` pass through."""
     keys = list(keys)
-    t = trailing(stored.select(*keys, order, column), keys, order, [column], k=2)
-    return t.select(*keys, order, column,
+    t = trailing(stored.select(*keys, order, column, *keep), keys, order, [column], k=2)
+    return t.select(*keys, order, column, *keep,
                     safe_log_ratio(F.col(column), previous("_trail", column)).alias("returns"))
 
 

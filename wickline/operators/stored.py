@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.functions.numeric import is_missing
+from wickline.functions.numeric import is_missing, nan_to_null
 from wickline.functions.timeframes import duration_ms
 from wickline.operators.scan import previous, trailing
 from wickline.schemas import CANDLE_COLUMNS
@@ -36,6 +36,17 @@ def latest_revisions(log: DataFrame, key: Sequence[str] = KEY, seq: str = "inges
     return packed.select(*key, *[F.col("_r")[c].alias(c) for c in others])
 
 
+def newest_revisions(log: DataFrame, limit: int, keys: Sequence[str] = SERIES,
+                     order: str = "open_time") -> DataFrame:
+    """All revisions of the ``limit`` newest candles of every series.
+
+    Taken from the log before it is folded: each task forwards only revisions
+    of its newest candles, so the history behind them is never shuffled.
+    """
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
+    return log.withColumn("_rank", F.dense_rank().over(w)).filter(F.col("_rank") <= limit).drop("_rank")
+
+
 def nth_newest(stored: DataFrame, n: int, keys: Sequence[str] = SERIES,
                order: str = "open_time") -> DataFrame:
     """The candle with the n-th greatest ``order`` of every series.
@@ -66,6 +77,26 @@ def oversold(stored: DataFrame, threshold: float = 30.0) -> DataFrame:
     return stored.filter(~is_missing("rsi") & (F.col("rsi") < F.lit(threshold)))
 
 
+def overbought(stored: DataFrame, threshold: float = 70.0) -> DataFrame:
+    """Candles whose RSI is present and strictly above ``threshold``."""
+    return stored.filter(~is_missing("rsi") & (F.col("rsi") > F.lit(threshold)))
+
+
+def screen(stored: DataFrame, as_of: int, intervals: Sequence[str]) -> DataFrame:
+    """One row per symbol: the RSI of its second-newest candle at each of ``intervals``.
+
+    Candles still open at ``as_of`` don't count.  ``oversold`` and
+    ``overbought`` count the values below 30 and above 70; the most widely
+    oversold symbols come first.
+    """
+    last = closed(nth_newest(stored.filter(F.col("interval").isin(*intervals)), 2), as_of)
+    rsi = nan_to_null("rsi")
+    wide = last.groupBy("symbol").agg(*[F.max(F.when(F.col("interval") == i, rsi)).alias(f"rsi_{i}") for i in intervals],
+                                      F.count_if(rsi < 30).cast("int").alias("oversold"),
+                                      F.count_if(rsi > 70).cast("int").alias("overbought"))
+    return wide.orderBy(F.col("oversold").desc())
+
+
 def latest_open_time(stored: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     return stored.groupBy(*keys).agg(F.max("open_time").alias("latest_open_time"))
 

@@ -1,9 +1,9 @@
-"""The oversold alert rule, its ledger and its outbox.
+"""The alert rules, their ledger and their outbox.
 
-The rule looks at the second-newest candle of every stored series: the
+A rule looks at the second-newest candle of every stored series: the
 newest one is usually still forming.  A candidate alerts when it has closed
-by ``as_of``, its RSI is below the threshold and the ledger does not hold it
-yet.  Alerts then go to an outbox (one payload per channel, no secrets) and to
+by ``as_of``, its indicator is beyond the threshold and the ledger does not hold
+it under the rule's alert type yet.  Alerts then go to an outbox (one payload per channel, no secrets) and to
 the ledger, each as one batch folder that a retry overwrites.  The current
 batch is left out of the ledger lookup, so a retry recomputes the same alerts
 instead of suppressing its own.
@@ -11,13 +11,15 @@ instead of suppressing its own.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wickline.functions.text import RSI_UNDER_30, alert_message
+from wickline.functions.text import ADX_OVER_25, RSI_OVER_70, RSI_UNDER_30, alert_message
 from wickline.functions.timeutil import DEFAULT_ZONE, local_minute_text
-from wickline.operators.stored import KEY, closed, nth_newest, oversold
+from wickline.operators.stored import KEY, closed, nth_newest, overbought, oversold
 from wickline.sources.files import read_parquet_or_empty, write_batch
 
 CHANNELS = ["telegram", "discord"]
@@ -57,11 +59,11 @@ def unsent(candidates: DataFrame, ledger: DataFrame, alert_type: str = RSI_UNDER
     return candidates.join(sent, KEY, "left_anti")
 
 
-def with_message(alerts: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+def with_message(alerts: DataFrame, zone: str = DEFAULT_ZONE, value: str = "rsi") -> DataFrame:
     """Add the display time (stored, else derived from open_time) and the alert text."""
     local = F.coalesce(F.col("local_time"), local_minute_text("open_time", zone))
     return alerts.withColumn("local_time", local) \
-                 .withColumn("message", alert_message("symbol", "interval", "local_time", "rsi"))
+                 .withColumn("message", alert_message("symbol", "interval", "local_time", value, value.upper()))
 
 
 def rsi_alerts(stored: DataFrame, ledger: DataFrame, as_of: int, threshold: float = 30.0,
@@ -73,9 +75,35 @@ def rsi_alerts(stored: DataFrame, ledger: DataFrame, as_of: int, threshold: floa
     """
     cand = stored if scan_all else nth_newest(stored, 2)
     cand = oversold(closed(cand, as_of), threshold)
-    cand = unsent(cand, ledger).withColumn("alert_type", F.lit(RSI_UNDER_30))
-    cand = with_message(cand.select(*KEY, "alert_type", "rsi", "local_time"), zone)
-    return cand.select(*[f.name for f in ALERTS.fields])
+    return new_alerts(cand, ledger, RSI_UNDER_30, zone=zone)
+
+
+def new_alerts(candidates: DataFrame, ledger: DataFrame, alert_type: str, values: Sequence[str] = ("rsi",),
+               zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Candidates that the ledger doesn't hold, with type, ``values``, local time and text.
+
+    The text names the first of ``values``.
+    """
+    rows = unsent(candidates, ledger, alert_type).withColumn("alert_type", F.lit(alert_type))
+    return with_message(rows.select(*KEY, "alert_type", *values, "local_time"), zone, values[0])
+
+
+def overbought_alerts(stored: DataFrame, ledger: DataFrame, as_of: int, threshold: float = 70.0,
+                      zone: str = DEFAULT_ZONE) -> DataFrame:
+    """New alerts for an RSI above ``threshold``."""
+    return new_alerts(overbought(closed(nth_newest(stored, 2), as_of), threshold), ledger, RSI_OVER_70, zone=zone)
+
+
+def trend_alerts(newest: DataFrame, trend: DataFrame, ledger: DataFrame, as_of: int, threshold: float = 25.0,
+                 zone: str = DEFAULT_ZONE) -> DataFrame:
+    """New alerts for an ADX above ``threshold``, whatever the direction of the trend.
+
+    ``newest`` holds at least each series' two newest candles, ``trend`` the
+    ADX of every candle that has one.
+    """
+    cand = closed(nth_newest(newest, 2), as_of).join(trend, KEY)
+    strong = ~F.isnan("adx") & (F.col("adx") > threshold)
+    return new_alerts(cand.filter(strong), ledger, ADX_OVER_25, ["adx", "plus_di", "minus_di"], zone)
 
 
 def outbox_payloads(alerts: DataFrame, bot_name: str = DEFAULT_BOT_NAME,
@@ -120,7 +148,7 @@ class AlertStore:
         from the same materialised rows.  Returns the alerts as written.
         """
         write_batch(alerts, self.table("alerts"), batch_id)
-        sent = self.spark.read.schema(ALERTS).parquet(f"{self.table('alerts')}/batch_id={int(batch_id)}")
+        sent = self.spark.read.schema(alerts.schema).parquet(f"{self.table('alerts')}/batch_id={int(batch_id)}")
         box = outbox_payloads(sent, bot_name).select(*[f.name for f in OUTBOX.fields])
         write_batch(box, self.table("outbox"), batch_id)
         write_batch(sent.select(*KEY, "alert_type"), self.table("ledger"), batch_id)
