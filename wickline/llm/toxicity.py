@@ -25,7 +25,7 @@ _PREFIXES = range(3, 7)
 #: Examples in a block of the inverted index.
 BLOCK = 64
 #: Weight of the dimension that all other words share; telling words weigh about 1 to 8.
-OTHER = 0.02
+OTHER = 0.05
 PRIOR_VOTES = 0.25
 
 
