@@ -212,7 +212,7 @@ def adx(stored: DataFrame, period: int = 14, keys: Sequence[str] = SERIES,
           .otherwise(F.lit(100.0) * F.abs(F.col("_p") - F.col("_m")) / (F.col("_p") + F.col("_m")))
     e = e.withColumn("_dx", F.when(pos >= n, dx))
     w2 = F.when(pos >= 2 * n, F.lit(1.0)).when(pos >= n, F.pow(F.lit(a), pos - (2 * n - 1)))
-    e = ema(e, keys, order, {"_adx": F.col("_dx") * w2}, decay=a, gain=1.0 / n)
+    e = ema(e, keys, order, {"_adx": F.col("_dx") * w2}, decay=a, gain=1.0 / n, keep=["_p", "_m"])
     zero = F.lit(0.0)
     return e.select(*keys, order,
                     F.when(pos >= 2 * n - 1, F.col("_adx")).otherwise(zero).alias("adx"),
@@ -317,15 +317,15 @@ def indicator_panel(stored: DataFrame, period: int = 14, bb_window: int = 20, bb
     seeded = {"_g": F.when(pos == 1, gain * period).when(pos >= 2, gain),
               "_l": F.when(pos == 1, loss * period).when(pos >= 2, loss),
               "_gz": F.when(pos >= 1, gain), "_lz": F.when(pos >= 1, loss)}
-    b = ema(b, keys, order, seeded, decay=1.0 - 1.0 / period, gain=1.0 / period)
+    b = ema(b, keys, order, seeded, decay=1.0 - 1.0 / period, gain=1.0 / period, keep=["_mean", "_sd"])
     tot = F.col("_g") + F.col("_l")
     b = b.select(*key,
                  F.when((pos >= period) & (tot > 0), F.lit(100.0) * F.col("_g") / tot).alias("rsi"),
                  F.when(pos >= period - 1,
                         F.when(F.col("_lz") == 0, F.lit(100.0))
                          .otherwise(F.lit(100.0) * F.col("_gz") / (F.col("_gz") + F.col("_lz")))).alias("rsi_lib"),
-                 F.when(full, F.col("_mean") + bb_width * F.col("_sd")).alias("bb_upper"),
-                 F.when(full, F.col("_mean") - bb_width * F.col("_sd")).alias("bb_lower"))
+                 (F.col("_mean") + bb_width * F.col("_sd")).alias("bb_upper"),
+                 (F.col("_mean") - bb_width * F.col("_sd")).alias("bb_lower"))
     c = adx(stored, period, keys, order)
     out = a.join(b, key, "left").join(c, key, "left")
     return out.select(*key, "close", "returns", "rsi", "rsi_lib", "adx", "plus_di", "minus_di",
@@ -347,7 +347,7 @@ def rsi_window_drift(stored: DataFrame, period: int = 14, lookback: int = 28,
     pos = F.col("_pos")
     e = ema(t, keys, order, {"_g": F.when(pos == 1, gain * period).when(pos >= 2, gain),
                              "_l": F.when(pos == 1, loss * period).when(pos >= 2, loss)},
-            decay=1.0 - 1.0 / period, gain=1.0 / period)
+            decay=1.0 - 1.0 / period, gain=1.0 / period, keep=["rsi_28"])
     tot = F.col("_g") + F.col("_l")
     e = e.withColumn("rsi_full", F.when((pos >= period) & (tot > 0), F.lit(100.0) * F.col("_g") / tot))
     e = present_rows(e.filter(F.col("rsi_full").isNotNull()), "rsi_28")

@@ -63,13 +63,17 @@ def trailing(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str]
     keys = list(keys)
     if span is None:
         span = interval_span()
-    b = df.withColumn("_bucket", F.floor(F.col(order) / span).cast("long"))
+    b = df.withColumn("_bucket", F.floor(F.col(order) / span).cast("long")).where("_bucket is not null")
     wb = Window.partitionBy(*keys, "_bucket").orderBy(order, *tiebreak)
-    b = b.withColumn("_j", F.row_number().over(wb))
-    aggs = [F.count(F.lit(1)).alias("_m")]
+    aggs, packed = [F.count(F.lit(1)).alias("_m")], []
     if k > 1:
+        # Both branches below read the same columns in the same way up to here,
+        # so Spark reads and shuffles the rows once: values travel in the array.
         b = b.withColumn("_in", F.collect_list(F.struct(*cols)).over(wb.rowsBetween(-(k - 1), 0)))
-        aggs.append(F.max_by("_in", "_j").alias("_tail"))
+        packed = [c for c in cols if c not in (*keys, order, *tiebreak)]
+        b = b.drop(*packed)
+        aggs.append(F.max_by("_in", F.struct(order, *tiebreak)).alias("_tail"))
+    b = b.withColumn("_j", F.row_number().over(wb))
     chunks = b.groupBy(*keys, "_bucket").agg(*aggs)
     wc = Window.partitionBy(*keys).orderBy("_bucket")
     sel = [*keys, "_bucket",
@@ -83,6 +87,7 @@ def trailing(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str]
     out = out.withColumn("_pos", F.col("_offset") + F.col("_j") - 1).drop("_offset")
     if k > 1:
         full = F.concat(F.col("_lead"), F.col("_in"))
+        out = out.withColumns({c: F.element_at("_in", -1)[c] for c in packed})
         out = out.withColumn("_trail", F.slice(full, F.greatest(F.size(full) - k + 1, F.lit(1)), k)) \
                  .drop("_lead", "_in")
     return out
@@ -135,12 +140,14 @@ def _stitcher(names: list[str], decay: float, gain: float):
 
 
 def ema(df: DataFrame, keys: Sequence[str], order: str, channels: dict[str, Column],
-        decay: float, gain: float) -> DataFrame:
+        decay: float, gain: float, keep: Sequence[str] = ()) -> DataFrame:
     """Exact recursions y_t = decay * y_(t-1) + gain * x_t along each series.
 
     ``df`` must come from ``trailing`` (it needs ``_bucket`` and ``_j``).  Each
     entry of ``channels`` names an output column and the Column giving x_t; a
     NULL x counts as 0.  Every series starts from y = 0 before its first row.
+    Returns ``keys``, ``order``, the scan's own columns, those named in ``keep``
+    and the channels; nothing else is written in between.
     """
     keys = list(keys)
     cap = chunk_rows(decay)
@@ -156,9 +163,9 @@ def ema(df: DataFrame, keys: Sequence[str], order: str, channels: dict[str, Colu
         d = d.withColumn(f"_R_{n}", F.sum(f"_x_{n}").over(w))
     # The running sums feed the chunk table and the join back; materialise
     # them so neither branch replays the scans (and earlier recursions) above.
-    d = materialise(d)
+    d = materialise(d.select(*keys, order, *HELPERS, "_sub", "_jj", *keep, *[f"_R_{n}" for n in names]))
     chunks = d.groupBy(*keys, "_bucket", "_sub").agg(
-        F.count(F.lit(1)).alias("_m"), *[F.sum(f"_x_{n}").alias(f"_R_{n}") for n in names])
+        F.max("_jj").alias("_m"), *[F.max_by(f"_R_{n}", "_jj").alias(f"_R_{n}") for n in names])
     key_fields = [f for f in chunks.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + [T.StructField("_bucket", T.LongType()),
                                         T.StructField("_sub", T.LongType())]
@@ -168,21 +175,22 @@ def ema(df: DataFrame, keys: Sequence[str], order: str, channels: dict[str, Colu
     scale = F.pow(F.lit(decay), F.col("_jj"))
     for n in names:
         out = out.withColumn(n, scale * (F.col(f"_y_{n}") + F.lit(gain) * F.col(f"_R_{n}")))
-    return out.drop("_sub", "_jj", *[f"_x_{n}" for n in names], *[f"_R_{n}" for n in names],
-                    *[f"_y_{n}" for n in names])
+    return out.drop("_sub", "_jj", *[f"_R_{n}" for n in names], *[f"_y_{n}" for n in names])
 
 
 _RUNNING = {"max": (F.max, F.greatest), "min": (F.min, F.least)}
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, value: str,
-            how: str = "max", reverse: bool = False, out: str = "_running") -> DataFrame:
+            how: str = "max", reverse: bool = False, out: str = "_running", span: Column | None = None) -> DataFrame:
     """Running max or min of ``value`` along ``order``, current row included.
 
     ``bucket`` must not decrease along ``order``.  Rows are windowed per
     (keys, bucket); a per-bucket table carries the running value across
-    buckets, so no key's rows meet in one task.  ``reverse`` runs from the
-    end (a suffix aggregate).  NULL values are ignored.
+    buckets, so no key's rows meet in one task.  ``span``, an expression on
+    ``_bucket`` that doesn't decrease either, groups buckets; the bucket table
+    is then windowed per span, and only a row for each span meets in one task.
+    ``reverse`` runs from the end (a suffix aggregate).  NULL values are ignored.
     """
     keys = list(keys)
     agg, combine = _RUNNING[how]
@@ -191,8 +199,19 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Co
     wb = Window.partitionBy(*keys, "_bucket").orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
     b = b.withColumn("_in", agg(value).over(wb))
     chunks = b.groupBy(*keys, "_bucket").agg(agg(value).alias("_tot"))
-    wc = Window.partitionBy(*keys).orderBy(F.col("_bucket").desc() if reverse else F.col("_bucket").asc()) \
-               .rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.select(*keys, "_bucket", agg("_tot").over(wc).alias("_carry"))
+
+    def before(table: DataFrame, part: Sequence[str], by: str, name: str) -> DataFrame:
+        """``_tot`` of all rows ahead of each row."""
+        w = Window.partitionBy(*part).orderBy(F.col(by).desc() if reverse else F.col(by).asc()) \
+                  .rowsBetween(Window.unboundedPreceding, -1)
+        return table.withColumn(name, agg("_tot").over(w)).drop("_tot")
+
+    if span is None:
+        chunks = before(chunks, keys, "_bucket", "_carry")
+    else:
+        chunks = chunks.withColumn("_span", span)
+        spans = before(chunks.groupBy(*keys, "_span").agg(agg("_tot").alias("_tot")), keys, "_span", "_far")
+        chunks = before(chunks, [*keys, "_span"], "_bucket", "_near").join(spans, [*keys, "_span"]) \
+            .select(*keys, "_bucket", combine("_near", "_far").alias("_carry"))
     joined = b.join(chunks, [*keys, "_bucket"])
     return joined.withColumn(out, combine(F.col("_carry"), F.col("_in"))).drop("_in", "_carry", "_bucket")

@@ -28,10 +28,11 @@ from pyspark.sql import types as T
 from wickline.functions.text import RSI_UNDER_30
 from wickline.functions.timeframes import duration_ms
 from wickline.functions.timeutil import DEFAULT_ZONE
-from wickline.operators.scan import running, trailing
+from wickline.operators.scan import materialise, running, trailing
 from wickline.plans.ingest import poll_rows
 from wickline.sources.exchange import distinct_responses
 
+MINUTE = 60_000
 VERSIONS = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("interval", T.StringType()),
     T.StructField("open_time", T.LongType()), T.StructField("rsi", T.DoubleType()),
@@ -70,18 +71,19 @@ def replay_alerts(responses: DataFrame, landed_ledger: DataFrame, period: int =
                   threshold: float = 30.0, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Every alert the deployed rule would have sent while the responses landed."""
     resp = distinct_responses(responses)
-    day = F.lit(86_400_000)
-    runs = trailing(resp.select("symbol", "interval", "fetched_at"), [], "fetched_at", span=day,
-                    tiebreak=["symbol", "interval"]) \
-        .select("symbol", "interval", "fetched_at", F.col("_pos").alias("seq"))
+    # Runs are numbered minute by minute, so a task sees at most one response per
+    # series; written once, as the replay, its timeline and the result all need them.
+    runs = materialise(trailing(resp.select("symbol", "interval", "fetched_at"), [], "fetched_at", span=F.lit(MINUTE),
+                                tiebreak=["symbol", "interval"])
+                       .select("symbol", "interval", "fetched_at", F.col("_pos").alias("seq")))
     rows = poll_rows(resp, period, zone)
     # Only a response's two newest rows can ever be among a series' two newest
     # candles, so the per-series replay receives two rows per response.
     per_response = Window.partitionBy("pair", "interval", "fetched_at").orderBy(F.col("open_time").desc())
     rows = rows.withColumn("_r", F.row_number().over(per_response)).filter(F.col("_r") <= 2).drop("_r")
     rows = rows.join(runs.withColumnRenamed("symbol", "pair"), ["pair", "interval", "fetched_at"])
-    cands = rows.select("symbol", "interval", "open_time", "rsi", "seq") \
-        .groupBy("symbol", "interval").applyInPandas(_second_newest_per_version(threshold), VERSIONS)
+    cands = materialise(rows.select("symbol", "interval", "open_time", "rsi", "seq")
+                        .groupBy("symbol", "interval").applyInPandas(_second_newest_per_version(threshold), VERSIONS))
     cid = ["symbol", "interval", "open_time", "seq"]
     timeline = runs.select(F.col("fetched_at").alias("_time"), F.lit(1).alias("_kind"),
                            F.col("seq").alias("_run"), *[F.lit(None).cast(t).alias(f"_c_{c}") for c, t in
@@ -89,8 +91,8 @@ def replay_alerts(responses: DataFrame, landed_ledger: DataFrame, period: int =
         .unionByName(cands.select((F.col("open_time") + duration_ms("interval")).alias("_time"),
                                   F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_run"),
                                   *[F.col(c).alias(f"_c_{c}") for c in cid]))
-    first_run = running(timeline, [], ["_time", "_kind"], F.floor(F.col("_time") / 3_600_000),
-                        "_run", how="min", reverse=True, out="_first") \
+    first_run = running(timeline, [], ["_time", "_kind"], F.floor(F.col("_time") / MINUTE),
+                        "_run", how="min", reverse=True, out="_first", span=F.floor(F.col("_bucket") / 1440)) \
         .filter(F.col("_kind") == 0).select(*[F.col(f"_c_{c}").alias(c) for c in cid], "_first")
     return _finish(cands.join(first_run, cid), runs, landed_ledger)
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wickline.functions.timeutil import DEFAULT_ZONE
-from wickline.operators.stored import KEY, latest_revisions
+from wickline.operators.stored import KEY, latest_revisions, newest_revisions
 from wickline.plans import alerts as A
 from wickline.plans.ingest import poll_rows, quarantine_responses
 from wickline.schemas import BAR_RESPONSES, CANDLE_COLUMNS, CANDLE_LOG
@@ -29,6 +29,10 @@ INGESTED = T.StructType(CANDLE_LOG.fields[:-1] + [
     T.StructField("fetched_at", T.LongType()), T.StructField("pair", T.StringType())])
 
 
+#: A series' two newest candles, with the newest ``ingest_seq`` that the stream has seen.
+NEWEST = T.StructType(CANDLE_LOG.fields + [T.StructField("seen_seq", T.LongType())])
+
+
 def ingested_table(revisions: DataFrame) -> DataFrame:
     """Newest fetch per key wins, whatever order the responses landed in;
     at equal fetch time the pair sorting last wins."""
@@ -152,26 +156,30 @@ def run_alert_stream(spark: SparkSession, source: str, root: str, landed_ledger:
                      bot_name: str = A.DEFAULT_BOT_NAME, max_files: int | None = None) -> DataFrame:
     """Run the alert rule on every micro-batch of the candle revision stream.
 
-    Each batch lands in the revision table, then the rule runs over the whole
-    stored table at ``as_of`` (default: the newest fetch time seen so far,
-    the run "now" of that batch).  Alerts are recorded under the batch id, and
-    the ledger holds everything recorded before, so a candle alerts at most
-    once across batches, restarts and replays.  Returns every alert recorded.
+    The rule looks at each series' second-newest candle.  Candles are only ever
+    added, so one that has dropped below the newest two never returns there:
+    every batch writes the two newest candles of all series, and the next one
+    reads those and its own rows, not the history.  ``as_of`` is by default the
+    newest fetch time seen so far, the run "now" of that batch.  Alerts are
+    recorded under the batch id, and the ledger holds everything recorded
+    before, so a candle alerts at most once across batches, restarts and
+    replays.  Returns every alert recorded.
     """
-    revisions = f"{root}/revisions"
+    newest = f"{root}/newest"
     store = A.AlertStore(spark, f"{root}/alerts")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, revisions, batch_id)
-        log = spark.read.schema(CANDLE_LOG).parquet(revisions)
-        stored = latest_revisions(log)
-        now = as_of
-        if now is None:
-            now = log.agg(F.max(F.floor(F.col("ingest_seq") / 100)).cast("long")).first()[0]
-            if now is None:
-                return
+        log = batch.withColumn("seen_seq", F.col("ingest_seq"))
+        if batch_id > 0:
+            log = log.unionByName(spark.read.schema(NEWEST).parquet(f"{newest}/batch_id={batch_id - 1}"))
+        seen = log.agg(F.max("seen_seq")).first()[0]
+        two = latest_revisions(newest_revisions(log, 2), columns=[f.name for f in CANDLE_LOG.fields])
+        path = write_batch(two.withColumn("seen_seq", F.lit(seen).cast("long")), newest, batch_id)
+        if seen is None:
+            return
+        now = seen // 100 if as_of is None else as_of
         ledger = store.ledger(landed_ledger, exclude_batch=batch_id)
-        alerts = A.rsi_alerts(stored, ledger, now, threshold, zone)
+        alerts = A.rsi_alerts(spark.read.schema(NEWEST).parquet(path), ledger, now, threshold, zone)
         store.record(alerts, batch_id, bot_name)
 
     query = read_stream(spark, source, CANDLE_LOG, max_files).writeStream.foreachBatch(fold) \
