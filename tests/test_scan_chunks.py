@@ -4,6 +4,7 @@ tiny buckets and recursion chunks, as a very long series would be."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.frames import assert_same_rows, duck
 from tests.test_reference_sql import JOBS, SQL
@@ -19,7 +20,6 @@ SCAN_JOBS = ["rsi", "wilder_averages", "rsi_zero_seeded", "rsi_poll_window", "rs
 def tiny_chunks(monkeypatch):
     monkeypatch.setattr(scan, "DEFAULT_BUCKET_ROWS", 3)
     monkeypatch.setattr(scan, "_EXPONENT_BUDGET", 0.3)
-    # Materialise every shared input, however small, so that path runs too.
     assert scan.chunk_rows(13 / 14) == 4
 
 
@@ -32,3 +32,21 @@ def test_tiny_buckets_match_reference_sql(spark, sf001, tiny_chunks, name):
 
 def test_tiny_buckets_adx(spark, request, tiny_chunks):
     test_adx_matches_row_by_row(spark, request, "odd")
+
+
+def test_a_scan_reads_its_input_once(spark, sf0001, capsys):
+    found = JOBS["log_returns"](spark, sf0001)
+    found.collect()
+    found.explain()
+    final = capsys.readouterr().out.split("Initial Plan")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final
+
+
+@pytest.mark.parametrize("reverse", [False, True])
+def test_running_values_carried_in_two_levels(spark, reverse):
+    values = [5, None, 3, 9, 1, None, 12, 2, 2, 11, 4, 0]
+    rows = spark.createDataFrame(list(enumerate(values)), "at long, x long")
+    got = scan.running(rows, [], ["at"], F.floor(F.col("at") / 2), "x", reverse=reverse, span=F.floor(F.col("_bucket") / 2))
+    for r in got.collect():
+        seen = values[r["at"]:] if reverse else values[:r["at"] + 1]
+        assert r["_running"] == max(v for v in seen if v is not None)

@@ -1,9 +1,9 @@
 """Candle streams: ingest of exchange responses, live RSI and alerts.
 
-Landed responses and candle revisions arrive as files.  Each micro-batch is
-folded with ``foreachBatch`` into a revision table, one folder per batch id:
-a replayed batch overwrites its own folder, so replays change nothing, and
-the stored table is always the newest revision per key over all folders.
+Landed responses and candle revisions arrive as files.  ``foreachBatch`` writes
+one folder per batch id: a replayed batch overwrites its own folder, so replays
+change nothing.  The ingested table is the newest revision per key over all
+folders; the alert stream hands each series' two newest candles from batch to batch.
 The RSI stream keeps per-series state with ``applyInPandasWithState``.
 """
 
