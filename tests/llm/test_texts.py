@@ -91,6 +91,18 @@ def test_token_files(odd_docs, odd_texts, no_docs, spark, tmp_path):
     assert tokens.read_document(row, 1).tolist() == ids
 
 
+def test_pieces_encode_like_whole_texts():
+    from tokenizers import Tokenizer
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), random.Random(3)
+    parts = ["\n", "\n", " ", " ", "\t", "\r\n", "\u00a0", "\u3000", "the", "word", "é", "漢", "12", ".", "|", ")", "'s", "<|", "<|endoftext|>"]
+    texts = ["one\n\ntwo", "a<|endoftext|>b", "a  <|endoftext|>", "a \n<|endoftext|>\n\nb", "cut <|endof", "text|> here", "", "\n\n", "ends in blanks  ", "next"]
+    texts += ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(20_000)]
+    ids, ends = tokens.Encoder(path).encode(pa.array(texts, pa.large_string()), 2)
+    whole = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    for text, found, part in zip(texts, whole, np.split(ids, ends)):
+        assert part.tolist() == [*found.ids, 2], text
+
+
 def test_temperature_meets_its_target():
     words = np.array([1000.0, 100.0, 10.0])
     w = mixing.temperature_weights(words, words.sum(), entropy=0.7, repeats=100)

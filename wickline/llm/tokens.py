@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -44,10 +45,12 @@ _MARK[list(b"\n.,;:!?|)")] = True
 class Encoder:
     """Encodes texts with a byte-level BPE tokenizer file, each different piece of text once.
 
-    Such a tokenizer never merges across a space or line end that a word
-    follows, nor across a letter and a punctuation mark, so texts are cut there
-    and the pieces' ids strung together: the same ids as for the whole text, at
-    a fraction of the work.
+    Such a tokenizer never merges across the start of a space that a word
+    follows, nor across either side of a line end that a word follows, nor
+    across a letter and a punctuation mark, so texts are cut there and the
+    pieces' ids strung together: the same ids as for the whole text, at a
+    fraction of the work.  The tokenizer's added tokens stay whole; white space
+    before one counts as the end of a text.
     """
 
     def __init__(self, path: str):
@@ -56,6 +59,7 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.added = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
         self.known: dict[str, bytes] = {}
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
@@ -66,7 +70,7 @@ class Encoder:
             if piece in self.known:
                 continue
             word = piece[1:] if piece[:1] == " " else piece
-            if word.isalpha() and max(word) < "\u0250":  # one Latin word: nothing to split, only to merge
+            if word.isalpha() and max(word) < "\u0250" and piece not in self.added:  # one Latin word: nothing to split, only to merge
                 letters = piece.encode("utf-8").decode("latin-1").translate(_BYTE_LETTERS)
                 self.known[piece] = np.array([t.id for t in self.model.tokenize(letters)], dtype=np.uint32).tobytes()
             else:
@@ -77,13 +81,29 @@ class Encoder:
                 self.known[piece] = np.array(found.ids, dtype=np.uint32).tobytes()
         return [self.known[p] for p in pieces]
 
+    def _added_tokens(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
+        """Start and end of every added token that stands within one text; the longest counts where several start."""
+        whole = data.tobytes()
+        here = sorted((t for t in (a.encode("utf-8") for a in self.added) if t in whole), key=len, reverse=True)
+        if not here:
+            return []
+        find, bounds = re.compile(b"|".join(map(re.escape, here))), offsets.tolist()
+        return [m.span() for a, b in zip(bounds, bounds[1:]) for m in find.finditer(whole, a, b)]
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, ``end_id`` after each, and the position after each text's last id."""
         data, offsets = text_bytes(texts)
         cut = np.zeros(len(data) + 1, dtype=bool)
         if len(data):
-            cut[:-2] = (data[:-1] == 32) & _STARTS_PIECE[data[1:]]
-            cut[1:-1] |= ((data[:-1] == 10) & _STARTS_PIECE[data[1:]]) | (_LETTER[data[:-1]] & _MARK[data[1:]])
+            added = self._added_tokens(data, offsets)
+            word = _STARTS_PIECE[data]
+            word[[a for a, _ in added] + offsets[offsets < len(data)].tolist()] = False  # a text ends before these
+            line = (data[:-1] == 10) & word[1:]
+            cut[:-2] = ((data[:-1] == 32) & word[1:]) | line
+            cut[1:-1] |= line | (_LETTER[data[:-1]] & _MARK[data[1:]])
+            for a, b in added:
+                cut[a:b] = False
+                cut[[a, b]] = True
         cut[offsets] = True
         bounds = np.flatnonzero(cut)
         pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data))
