@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from wickline.llm.components import connected_components
-from wickline.llm.embeddings import near_duplicates
+from wickline.llm.embeddings import find_links, near_duplicates
 from wickline.llm.simhash import simhash_groups
 from wickline.llm.substrings import remove_repeats
 
@@ -105,6 +105,30 @@ def test_near_duplicate_embeddings(spark):
     assert near_duplicates(table.limit(0)).count() == 0
 
 
+def test_pairs_are_found_beside_a_large_group(spark):
+    rng = np.random.default_rng(7)
+    near = lambda centres: centres + rng.normal(scale=0.02, size=centres.shape)
+    alone = rng.normal(size=(1500, 64)) / 8
+    vectors = np.concatenate([near(np.repeat(rng.normal(size=(1, 64)) / 8, 1500, axis=0)), near(alone), near(alone)])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (units @ units.T >= 0.93).sum(axis=1) - 1
+    table = spark.createDataFrame([(k, v, 0) for k, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: r["n_links"] for r in near_duplicates(table).collect()}
+    assert [got[k] for k in range(len(vectors))] == want.tolist()
+
+
+def test_widened_beams_reach_the_wanted_recall():
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(1000, 24))
+    vectors = np.repeat(centres, 3, axis=0) + rng.normal(scale=0.1, size=(3000, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    ids, asked = np.arange(3000), np.tile(np.arange(3000), 6)
+    q, v = find_links(vectors, ids, vectors[asked], asked, 0.93)
+    true = vectors[asked] @ vectors.T >= 0.93
+    true[np.arange(len(asked)), asked] = False
+    assert true[q, v].all() and len(q) >= 0.998 * true.sum()
+
+
 def test_graph_search_recalls_nearest_vectors():
     from wickline.llm.hnsw import Graph
     vectors = np.random.default_rng(0).normal(size=(3000, 24)).astype(np.float32)

@@ -16,42 +16,65 @@ SHARD, QUERIES = 8192, 32768
 #: First beam; it is doubled until an audit finds no link missing.
 BEAM = 32
 #: One query in so many is audited against all vectors of the shard.
-AUDIT = 50
+AUDIT = 16
 
 
-def find_links(vectors: np.ndarray, queries: np.ndarray, threshold: float, wanted: float = 0.999) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, vector) with a cosine of at least ``threshold``, found through a graph of the vectors.
+def find_links(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, threshold: float,
+               wanted: float = 0.999) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, vector) of different ids with a cosine of at least ``threshold``, found through a graph of the vectors.
 
     Both are unit vectors in double precision, and so every pair is verified.
-    A query whose beam is full of links is asked again with a wider one.  All
-    beams widen until audited queries, compared with every vector, recall
-    ``wanted`` of their links.  A beam of a quarter of the shard gives way to a
-    full comparison.
+    A query whose beam is full of links is asked again with a wider one, and a
+    beam of a quarter of the shard gives way to a full comparison.
+
+    Some queries are audited: compared with every vector.  Those that have links
+    and were answered by the graph must find the share ``wanted`` of their
+    links on average, each query counting the same; else all beams widen.  So
+    few of them that a single lost query would exceed the tolerance can't
+    decide, and then all queries are compared in full.
     """
-    graph, beam = Graph(vectors.astype(np.float32)), BEAM
-    audited = np.arange(0, len(queries), AUDIT)
-    truth = (queries[audited] @ vectors.T >= threshold).sum()
-    while True:
+
+    def compare(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        q, v = np.nonzero(queries[some] @ vectors.T >= threshold)
+        other = query_ids[some[q]] != ids[v]
+        return some[q[other]], v[other]
+
+    parts = lambda some: np.array_split(some, -(-len(some) // 512))
+    join = lambda found: tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
+    audited, enough = np.arange(0, len(queries), AUDIT), 1 / (1 - wanted)
+    true = np.zeros(len(queries), np.int64)
+    for some in parts(audited):
+        true += np.bincount(compare(some)[0], minlength=len(queries))
+    beam = BEAM
+    graph = Graph(vectors.astype(np.float32)) if (true > 0).sum() >= enough and 4 * beam < len(vectors) else None
+    while graph and 4 * beam < len(vectors):
         todo, width, found = np.arange(len(queries)), beam, []
+        by_graph = np.ones(len(queries), dtype=bool)
         while len(todo):
+            if 4 * width >= len(vectors):
+                found += map(compare, parts(todo))
+                by_graph[todo] = False
+                break
             again = []
-            for some in np.array_split(todo, -(-len(todo) // 512)):
-                if 4 * width >= len(vectors):
-                    q, v = np.nonzero(queries[some] @ vectors.T >= threshold)
-                    found.append((some[q], v))
-                    continue
-                ids, sims = graph.search(queries[some].astype(np.float32), width)
-                full = (ids[:, -1] >= 0) & (sims[:, -1] >= threshold - 1e-5)
+            for some in parts(todo):
+                near, sims = graph.search(queries[some].astype(np.float32), width)
+                full = (near[:, -1] >= 0) & (sims[:, -1] >= threshold - 1e-5)
                 again.append(some[full])
-                q, k = np.nonzero((sims >= threshold - 1e-5) & (ids >= 0) & ~full[:, None])
-                v = ids[q, k]
-                sure = np.einsum("nd,nd->n", queries[some[q]], vectors[v]) >= threshold
-                found.append((some[q[sure]], v[sure]))
-            todo, width = np.concatenate(again) if again else np.zeros(0, np.int64), 4 * width
-        q, v = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
-        if 4 * beam >= len(vectors) or np.isin(q, audited).sum() >= wanted * truth:
+                q, k = np.nonzero((sims >= threshold - 1e-5) & (near >= 0) & ~full[:, None])
+                q, v = some[q], near[q, k]
+                sure = (np.einsum("nd,nd->n", queries[q], vectors[v]) >= threshold) & (query_ids[q] != ids[v])
+                found.append((q[sure], v[sure]))
+            todo, width = np.concatenate(again), 4 * width
+        q, v = join(found)
+        judged = np.flatnonzero(by_graph & (true > 0))
+        if not by_graph.any():
+            return q, v
+        if len(judged) < enough:
+            break
+        if np.minimum(np.bincount(q, minlength=len(queries))[judged] / true[judged], 1).mean() >= wanted:
             return q, v
         beam *= 2
+    return join([compare(some) for some in parts(np.arange(len(queries)))])
 
 
 def _forest(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
@@ -112,12 +135,10 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, shard: int = SH
         inside, asked = np.flatnonzero(indexed), np.flatnonzero(~indexed)
         if not len(inside) or not len(asked):
             return pa.table({"node": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "to": pa.array([], pa.int64())})
-        q, k = find_links(v[inside], v[asked], threshold)
-        a, b = node[asked[q]], node[inside[k]]
-        other = a != b
-        count = np.bincount(q[other], n[inside[k[other]]], len(asked)).astype(np.int64)
+        q, k = find_links(v[inside], node[inside], v[asked], node[asked], threshold)
+        count = np.bincount(q, n[inside[k]], len(asked)).astype(np.int64)
         some = np.flatnonzero(count)
-        forest = _forest(a[other], b[other])
+        forest = _forest(node[asked[q]], node[inside[k]])
         return pa.table({
             "node": pa.array([*node[asked[some]].tolist(), *(x for x, _ in forest)], pa.int64()),
             "links": pa.array([*count[some].tolist(), *[None] * len(forest)], pa.int64()),
