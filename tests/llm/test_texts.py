@@ -149,6 +149,12 @@ def test_toxicity_on_held_out_texts(spark, odd_docs, no_docs):
     assert np.allclose(cosine, np.sort(scores)[::-1][:len(found)])
 
 
+def test_toxic_terms_weigh_by_all_documents(spark):
+    rows = [(k, "plain words " + ("vexil" if k % 10 == 0 else "here"), int(k % 10 == 0)) for k in range(400)]  # made-up insult
+    examples = toxicity.learn(spark.createDataFrame(rows, "doc_id long, text string, toxic int"), per_class=30)
+    assert np.isclose(examples.idf[examples.terms["vexil$"]], np.log(401 / 41))
+
+
 def test_language_on_held_out_texts(spark, odd_docs):
     rng = random.Random(4)
     syllables = {"en": "th ing er wh", "de": "sch ung ei ch", "fr": "eau ou que é", "es": "ción ñ ll os"}

@@ -37,7 +37,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def learned_toxicity(spark: SparkSession, tables_dir: str):
     """Examples from the labelled documents outside the held-out third."""
     labels = read(spark, tables_dir, "labels").where(~held_out("doc_id")).select("doc_id", "toxic")
-    return learn(read(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return learn(docs.join(labels, "doc_id"), docs=docs)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

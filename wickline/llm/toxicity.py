@@ -129,13 +129,35 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([c[t] for t in names], pa.int64()) for c in counts)], ["term", "clean", "toxic"])
 
 
-def learn(labelled: DataFrame, per_class: int = 4000, max_terms: int = 2048, neighbours: int = 15) -> Examples:
+def _document_frequencies(docs: DataFrame, terms: dict[str, int]) -> np.ndarray:
+    """In how many texts of ``docs`` every term occurs; place 0 holds the number of texts."""
+    heads = {t.rstrip("$")[:_PREFIXES[0]] for t in terms}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                words = [w for w in set(_WORD.findall((text.as_py() or "").lower())) if w[:_PREFIXES[0]] in heads]
+                counts.update({terms[t] for w in words for t in terms_of(w) if t in terms})
+            counts[0] += batch.num_rows
+        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int64()), pa.array(list(counts.values()), pa.int64())],
+                                         ["term", "n"])
+
+    found = np.zeros(len(terms) + 1)
+    for r in docs.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
+        found[r["term"]] = r["n"]
+    return found
+
+
+def learn(labelled: DataFrame, per_class: int = 4000, max_terms: int = 2048, neighbours: int = 15,
+          docs: DataFrame | None = None) -> Examples:
     """Build the examples from ``labelled`` rows (``doc_id``, ``text``, ``toxic`` 0 or 1).
 
     At most ``per_class`` rows of each label are used, those with the smallest
     hashes of their ids, so memory is bounded however many labels there are.
     Terms are the ``max_terms`` most telling ones by a chi-square test, at
-    least twice as frequent in toxic texts as in clean ones.
+    least twice as frequent in toxic texts as in clean ones.  They weigh by
+    their document frequency in all of ``docs`` (``labelled`` if not given).
     """
     spark = labelled.sparkSession
     labelled = labelled.where(F.col("toxic").isin(0, 1))
@@ -155,8 +177,8 @@ def learn(labelled: DataFrame, per_class: int = 4000, max_terms: int = 2048, nei
             .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
             .where((chi > 15) & (toxic > 2 * clean)).orderBy(chi.desc(), "term").limit(max_terms).collect())
     terms = {r["term"]: i + 1 for i, r in enumerate(told)}
-    total = n[0] + n[1]
-    idf = np.array([OTHER, *(np.log((1 + total) / (1 + r["clean"] + r["toxic"])) for r in told)])
+    found = _document_frequencies(labelled if docs is None else docs, terms)
+    idf = np.append(OTHER, np.maximum(np.log((1 + found[0]) / (1 + found[1:])), OTHER))
     return index(chosen, terms, idf, neighbours, rows.get(1, 0) / max(sum(rows.values()), 1))
 
 
