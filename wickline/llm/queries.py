@@ -22,6 +22,7 @@ from wickline.llm.substrings import remove_repeats
 from wickline.llm.tokens import SHARD, token_index, write_tokens
 from wickline.llm.toxicity import learn, toxicity_scores
 from wickline.llm.webpages import extract_text
+from wickline.llm.whitening import whiten
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,3 +90,12 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link embeddings of equal label with a cosine of 0.93 or more and name their groups."""
     return near_duplicates(read(spark, tables_dir, "embeddings"), threshold=0.93)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whiten all embeddings onto eight components.
+
+    ``deviation`` is null where it doesn't fit a long, beyond some hundred thousand vectors.
+    """
+    found = whiten(read(spark, tables_dir, "embeddings"), components=8)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
