@@ -17,6 +17,7 @@ from wickline.llm.decontamination import contamination
 from wickline.llm.embeddings import near_duplicates
 from wickline.llm.language import identify_languages, learn_languages
 from wickline.llm.mixing import mixture
+from wickline.llm.packing import pack
 from wickline.llm.simhash import simhash_groups
 from wickline.llm.substrings import remove_repeats
 from wickline.llm.tokens import SHARD, token_index, write_tokens
@@ -53,6 +54,10 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixture(read(spark, tables_dir, "documents")).select("doc_id", "source", "epoch", "n_chars")
 
 
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def token_files(docs: DataFrame) -> DataFrame:
     """Write documents as token files to the shared folder and index what was written.
 
@@ -60,7 +65,7 @@ def token_files(docs: DataFrame) -> DataFrame:
     TOKENIZER_DIR.
     """
     path = new_folder(docs.sparkSession, "tokens")
-    write_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path)
+    write_tokens(docs, tokenizer_file(), path)
     return token_index(docs.sparkSession.read.schema(SHARD).parquet(path))
 
 
@@ -99,3 +104,8 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     found = whiten(read(spark, tables_dir, "embeddings"), components=8)
     return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack the token ids of all documents into sequences of at most 2048."""
+    return pack(read(spark, tables_dir, "documents"), tokenizer_file(), capacity=2048)

@@ -18,8 +18,8 @@ from wickline.llm.repair import Grammar, compress, expand, expanded_lengths
 #: One row of a token file.  Binary columns hold little-endian unsigned 32-bit integers.
 SHARD = ("first_doc long, part int, n_tokens long, doc_ids array<long>, doc_ends binary, symbols binary, "
          "first_symbol int, rules binary, lengths binary")
-#: Encoded pieces that a Python worker remembers, at most; some 200 bytes each.
-REMEMBERED = 1_000_000
+#: Bytes of encoded pieces that a Python worker remembers, about.
+REMEMBERED = 200_000_000
 _encoders: dict[str, "Encoder"] = {}
 
 
@@ -61,10 +61,13 @@ class Encoder:
         self.model = self.tokenizer.model
         self.added = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
-        if len(self.known) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.known.clear()
+            self.held = 0
+        before = len(self.known)
         new = []
         for piece in pieces:
             if piece in self.known:
@@ -79,6 +82,7 @@ class Encoder:
             some = new[at:at + 10_000]
             for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 self.known[piece] = np.array(found.ids, dtype=np.uint32).tobytes()
+        self.held += 200 * (len(self.known) - before) + 8 * sum(map(len, new))
         return [self.known[p] for p in pieces]
 
     def _added_tokens(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
