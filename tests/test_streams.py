@@ -92,7 +92,7 @@ def test_candle_stream_equals_batch_candles(spark, sf0001, trades_dir):
 def test_rsi_stream_equals_poll_window_rsi(spark, sf0001):
     src = _split(sf0001, "candle_log", 3)
     root = tempfile.mkdtemp(prefix="wickline-rsi-")
-    got = SC.run_rsi_stream(spark, src, root, max_files=1)
+    got = SC.run_rsi_stream(spark, src, root, max_files=1, block_rows=5)  # windows reach over many blocks
     want = rsi_lookback(latest_revisions(read_table(spark, sf0001, "candle_log")))
     assert_same_rows(got.select("symbol", "interval", "open_time", "rsi").toPandas(), want.toPandas())
     again = SC.run_rsi_stream(spark, src, root, max_files=1)
@@ -145,6 +145,6 @@ def test_ingest_stream_is_order_free(spark, sf0001):
 def test_rsi_stream_is_order_free(spark, sf0001):
     src = _shuffled_split(sf0001, "candle_log", 5, seed=11)
     root = tempfile.mkdtemp(prefix="wickline-rsi-mixed-")
-    got = SC.run_rsi_stream(spark, src, root, max_files=1)
+    got = SC.run_rsi_stream(spark, src, root, max_files=1, block_rows=5)  # windows reach over many blocks
     want = rsi_lookback(latest_revisions(read_table(spark, sf0001, "candle_log")))
     assert_same_rows(got.select("symbol", "interval", "open_time", "rsi").toPandas(), want.toPandas())

@@ -11,7 +11,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.frames import assert_same_rows
-from wickline.jobs import alerts, indicators, ingest, sources
+from wickline.jobs import alerts, indicators, ingest, lake, sources
 from wickline.operators.stored import latest_revisions
 from wickline.sources import lake as L
 from wickline.sources.tables import read_table
@@ -128,3 +128,12 @@ def test_ingest_can_key_by_pair(spark, sf0001):
                          key_by_pair=True)
     symbols = {r["symbol"] for r in table.select("symbol").distinct().collect()}
     assert symbols and all("/" in s for s in symbols)
+
+
+def test_history_lake_forgets_days_that_are_no_longer_landed(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="wickline-pages-")
+    pages = spark.read.parquet(f"{sf0001}/history_pages.parquet")
+    for some in (pages, pages.orderBy("symbol", "interval", "page_no", "since", "fetched_at").limit(1)):
+        some.toPandas().to_parquet(f"{folder}/history_pages.parquet")
+        found = lake.history_to_lake(spark, folder)
+        assert found.count() == sources.history_backfill(spark, folder).count() > 0

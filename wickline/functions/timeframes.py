@@ -41,3 +41,15 @@ def duration_ms(interval) -> Column:
     return F.when(found.isNotNull(), found).otherwise(
         F.raise_error(F.concat(F.lit("unknown timeframe label: "),
                                F.coalesce(interval, F.lit("NULL"))))).cast("long")
+
+
+def label_ms(interval) -> Column:
+    """Length in ms of any label made of a number and a unit, such as ``30m``, ``2h`` or ``1wk``.
+
+    Units are m, h, d, w or wk, and M or mo (31 days, the longest month); other labels give NULL.
+    """
+    interval = col_of(interval)
+    unit = F.regexp_extract(interval, r"^\d{1,9}([mhdwM]|wk|mo)$", 1)
+    minutes = F.create_map(*[F.lit(x) for x in ("m", 1, "h", 60, "d", 1440, "w", 10080, "wk", 10080, "M", 44640, "mo", 44640)])
+    count = F.regexp_extract(interval, r"^\d{1,9}", 0).try_cast("long")
+    return count * F.try_element_at(minutes, unit) * F.lit(MINUTE_MS)

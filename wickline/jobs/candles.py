@@ -63,7 +63,7 @@ def sufficient_history(spark: SparkSession, tables_dir: str, period: int = 14) -
 
 
 def latest_open_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.latest_open_time(stored_candles(spark, tables_dir, []))
+    return S.latest_open_time(read_table(spark, tables_dir, "candle_log"))
 
 
 def previous_candle(spark: SparkSession, tables_dir: str) -> DataFrame:

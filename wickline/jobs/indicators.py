@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.jobs.common import stored_candles
 from wickline.operators import indicators as I
+from wickline.plans.refresh import IndicatorStore, refresh_indicators
+from wickline.session import state_dir
+from wickline.sources.tables import read_table
 
 
 def log_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,5 +68,15 @@ def indicator_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.indicator_panel(stored_candles(spark, tables_dir, ["high", "low", "close"]))
 
 
+def indicator_refresh(spark: SparkSession, tables_dir: str, since: int = 1774224000000) -> DataFrame:
+    """Update the stored indicator table with revisions fetched since ``since`` (epoch ms).
+
+    Returns the indicators of every candle at or after a revised one of its series; the saved state of
+    earlier runs stands for the history before.
+    """
+    return refresh_indicators(read_table(spark, tables_dir, "candle_log"),
+                              IndicatorStore(spark, state_dir(spark, "indicators", tables_dir)), since)
+
+
 def rsi_window_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.rsi_window_drift(stored_candles(spark, tables_dir, ["close"]))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.timeutil import DEFAULT_ZONE
-from wickline.jobs.common import DEFAULT_AS_OF, stored_candles
+from wickline.jobs.common import DEFAULT_AS_OF
 from wickline.plans import ingest as P
 from wickline.plans.alerts import DEFAULT_BOT_NAME
 from wickline.session import state_dir
@@ -20,7 +20,7 @@ def tracked_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def due_series(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
     return P.due_series(P.tracked_series(read_table(spark, tables_dir, "watchlist")),
-                        stored_candles(spark, tables_dir, []), as_of)
+                        read_table(spark, tables_dir, "candle_log"), as_of)
 
 
 def candle_store(spark: SparkSession, tables_dir: str) -> P.CandleStore:
@@ -45,7 +45,7 @@ def fetch_failure_alerts(spark: SparkSession, tables_dir: str, as_of: int = DEFA
     """Notices for due series whose newest response failed; also queued in an outbox batch."""
     notices = P.fetch_failures(read_table(spark, tables_dir, "watchlist"),
                                read_table(spark, tables_dir, "bar_responses"),
-                               stored_candles(spark, tables_dir, []), as_of)
+                               read_table(spark, tables_dir, "candle_log"), as_of)
     root = state_dir(spark, "fetch_notices", tables_dir)
     write_batch(notices, f"{root}/notices", as_of)
     written = spark.read.parquet(f"{root}/notices/batch_id={as_of}")

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wickline.functions.timeframes import duration_ms
+from wickline.functions.timeframes import label_ms
 
 DEFAULT_BUCKET_ROWS = 1024
 # Largest |ln(a^-i)| allowed inside one chunk: e^300 is far below the double limit.
@@ -44,9 +44,12 @@ HELPERS = ["_bucket", "_j", "_pos"]
 
 
 def interval_span(bucket_rows: int | None = None, interval: str = "interval") -> Column:
-    """Bucket width in ms: ``bucket_rows`` candles of the row's timeframe."""
+    """Bucket width in ms: ``bucket_rows`` candles of the row's timeframe.
+
+    Only the size of buckets depends on it, so unknown labels count as hours.
+    """
     rows = DEFAULT_BUCKET_ROWS if bucket_rows is None else bucket_rows
-    return duration_ms(interval) * F.lit(rows)
+    return F.greatest(F.coalesce(label_ms(interval), F.lit(3_600_000)), F.lit(1)) * F.lit(rows)
 
 
 def trailing(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str] = (),

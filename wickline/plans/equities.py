@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.text import RSI_UNDER_30
+from wickline.functions.timeframes import label_ms
 from wickline.functions.timeutil import DEFAULT_ZONE, to_timestamp_ms
 from wickline.operators.indicators import rsi_full
 from wickline.operators.scan import materialise
-from wickline.operators.stored import KEY, closed, nth_newest, oversold
+from wickline.operators.stored import KEY, nth_newest, oversold
 from wickline.plans.alerts import new_alerts
 from wickline.plans.ingest import tracked_series
 from wickline.sources.equities import bar_time, stock_candles
@@ -26,10 +27,12 @@ def equity_alerts(watchlist: DataFrame, bars: DataFrame, ledger: DataFrame, as_o
     """New oversold alerts over the bars of a look-back period.
 
     Returns and RSI start with the period, so earlier bars have no influence.
+    Bars whose interval has no known length never count as closed.
     """
     tracked = tracked_series(watchlist).filter("asset_class = 'equity'").select(F.col("symbol").alias("Ticker"))
     bars = bars_of_period(bars, as_of, period).join(tracked, "Ticker", "left_semi")
     candles = materialise(stock_candles(bars).select(*KEY, "close"))
-    last = closed(nth_newest(candles, 2), as_of).join(rsi_full(candles), KEY)
+    closed = F.lit(as_of) >= F.col("open_time") + label_ms("interval")
+    last = nth_newest(candles, 2).filter(closed).join(rsi_full(candles), KEY)
     return new_alerts(oversold(last, threshold).withColumn("local_time", F.lit(None).cast("string")),
                       ledger, RSI_UNDER_30, zone=zone)

@@ -18,6 +18,7 @@ from wickline.functions.text import FETCH_ERROR_PREFIX, base_symbol, clean_symbo
 from wickline.functions.timeframes import POLLED_TIMEFRAMES, duration_ms
 from wickline.functions.timeutil import DEFAULT_ZONE, local_minute_text
 from wickline.operators.indicators import prefix_rsi_array
+from wickline.operators.scan import materialise
 from wickline.operators.stored import latest_open_time, latest_revisions
 from wickline.plans.alerts import outbox_payloads
 from wickline.schemas import CANDLE_COLUMNS
@@ -56,6 +57,8 @@ def tracked_series(watchlist: DataFrame, timeframes: list[str] = POLLED_TIMEFRAM
 def due_series(tracked: DataFrame, stored: DataFrame, as_of: int, key_by_pair: bool = False) -> DataFrame:
     """Crypto series for which a new candle can exist since the newest stored one.
 
+    Of ``stored``, only the greatest ``open_time`` of a series matters, so the
+    revision log serves as well as the table folded from it.
     The stored series of a pair is its base asset's (or the pair's own with
     ``key_by_pair``); a series with nothing stored is due.
     """
@@ -165,9 +168,10 @@ def run_ingest(spark: SparkSession, watchlist: DataFrame, responses: DataFrame,
     The due decision reads the table as it stood before this batch, so a
     rerun with the same ``as_of`` rewrites the same batch and changes nothing.
     """
-    before = fold_table(candle_log, store.revisions(before=as_of))
+    key = [*SERIES, "open_time"]
+    before = candle_log.select(*key).unionByName(store.revisions(before=as_of).select(*key))
     due = due_series(tracked_series(watchlist), before, as_of, key_by_pair).filter("due")
-    polled = newest_responses(responses, due.select(*SERIES), as_of)
+    polled = materialise(newest_responses(responses, due.select(*SERIES), as_of))
     write_batch(quarantine_responses(polled), f"{store.root}/quarantine", as_of)
     rows = poll_rows(polled, period, zone, key_by_pair).withColumn("batch_id", F.lit(as_of).cast("long"))
     write_batch(rows.drop("batch_id"), f"{store.root}/revisions", as_of)

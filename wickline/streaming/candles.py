@@ -4,26 +4,25 @@ Landed responses and candle revisions arrive as files.  ``foreachBatch`` writes
 one folder per batch id: a replayed batch overwrites its own folder, so replays
 change nothing.  The ingested table is the newest revision per key over all
 folders; the alert stream hands each series' two newest candles from batch to batch.
-The RSI stream keeps per-series state with ``applyInPandasWithState``.
+The RSI stream keeps per-series state (see ``live_rsi``).
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wickline.functions.timeutil import DEFAULT_ZONE
+from wickline.operators.scan import interval_span
 from wickline.operators.stored import KEY, latest_revisions, newest_revisions
 from wickline.plans import alerts as A
 from wickline.plans.ingest import poll_rows, quarantine_responses
 from wickline.schemas import BAR_RESPONSES, CANDLE_COLUMNS, CANDLE_LOG
 from wickline.sources.exchange import distinct_responses
 from wickline.sources.files import read_parquet_or_empty, write_batch
-from wickline.streaming.common import read_stream, run_to_end
+from wickline.streaming.common import map_state, read_stream, run_to_end
+from wickline.streaming.live_rsi import BLOCK_ROWS, RSI_OUT, LiveRsi
 
 INGESTED = T.StructType(CANDLE_LOG.fields[:-1] + [
     T.StructField("fetched_at", T.LongType()), T.StructField("pair", T.StringType())])
@@ -58,94 +57,27 @@ def run_ingest_stream(spark: SparkSession, source: str, root: str, period: int =
     return ingested_table(rev).select(*CANDLE_COLUMNS)
 
 
-RSI_STATE = T.StructType([
-    T.StructField("open_time", T.ArrayType(T.LongType())),
-    T.StructField("close", T.ArrayType(T.DoubleType())),
-    T.StructField("seq", T.ArrayType(T.LongType())),
-    T.StructField("version", T.LongType()),
-])
-RSI_OUT = T.StructType([
-    T.StructField("symbol", T.StringType()), T.StructField("interval", T.StringType()),
-    T.StructField("open_time", T.LongType()), T.StructField("rsi", T.DoubleType()),
-    T.StructField("version", T.LongType()),
-])
-
-
-def _rsi_updater(period: int, lookback: int):
-    decay = 1.0 - 1.0 / period
-
-    def window_rsi(closes: np.ndarray, end: int) -> float | None:
-        start = max(0, end - lookback + 1)
-        w = closes[start:end + 1]
-        if len(w) - 1 < period:
-            return None
-        d = np.diff(w)
-        g, lo = max(d[0], 0.0), max(-d[0], 0.0)
-        for x in d[1:]:
-            g = g * decay + max(x, 0.0) / period
-            lo = lo * decay + max(-x, 0.0) / period
-        return None if g + lo <= 0 else 100.0 * g / (g + lo)
-
-    def update(key, batches, state):
-        # Self-contained: runs in Python workers that need not import this package.
-        if state.exists:
-            st = state.get
-            ot, cl, sq, version = list(st[0]), list(st[1]), list(st[2]), st[3]
-        else:
-            ot, cl, sq, version = [], [], [], 0
-        current = {t: (c, s) for t, c, s in zip(ot, cl, sq)}
-        changed = set()
-        for pdf in batches:
-            for t, c, s in zip(pdf["open_time"].tolist(), pdf["close"].tolist(), pdf["ingest_seq"].tolist()):
-                old = current.get(t)
-                if old is None or s > old[1]:
-                    c = None if c is None or (isinstance(c, float) and np.isnan(c)) else float(c)
-                    if old is None or old[0] != c:
-                        changed.add(t)
-                    current[t] = (c, s)
-        version += 1
-        times = sorted(current)
-        state.update(([int(t) for t in times], [current[t][0] for t in times],
-                      [int(current[t][1]) for t in times], version))
-        if not changed:
-            return
-        present = [t for t in times if current[t][0] is not None]
-        closes = np.array([current[t][0] for t in present], dtype="float64")
-        index = {t: i for i, t in enumerate(present)}
-        first = min(changed)
-        start = next((i for i, t in enumerate(present) if t >= first), len(present))
-        last_changed = max(changed)
-        stop = next((i for i, t in enumerate(present) if t > last_changed), len(present))
-        rows = []
-        for i in range(start, min(len(present), stop + lookback)):
-            rows.append((present[i], window_rsi(closes, i)))
-        for t in changed:
-            if t not in index:
-                rows.append((t, None))
-        if rows:
-            yield pd.DataFrame({"symbol": key[0], "interval": key[1],
-                                "open_time": [r[0] for r in rows], "rsi": [r[1] for r in rows],
-                                "version": version})
-    return update
-
-
 def run_rsi_stream(spark: SparkSession, source: str, root: str, period: int = 14, lookback: int = 28,
-                   max_files: int | None = None) -> DataFrame:
+                   max_files: int | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Keep the ``lookback``-close RSI of every candle current as revisions stream in.
 
-    Per-series state holds the newest revision of each candle; a batch that
-    touches a series re-emits the candles whose window contains a changed
-    close, each with a rising version.  The result keeps the newest version
-    per candle and drops candles whose window no longer gives an RSI.
+    Per-series state holds the newest revision of each candle in blocks of
+    time; a batch reads and writes only the blocks it touches and their
+    neighbours, however long the history.  Candles whose window contains a
+    changed close are emitted again, each with a rising version.  The result
+    keeps the newest version per candle and drops candles whose window no
+    longer gives an RSI.
     """
     out, ckpt = f"{root}/out", f"{root}/checkpoint"
-    stream = read_stream(spark, source, CANDLE_LOG, max_files).select("symbol", "interval", "open_time", "close",
-                                                                       "ingest_seq")
-    updates = stream.groupBy("symbol", "interval").applyInPandasWithState(
-        _rsi_updater(period, lookback), RSI_OUT, RSI_STATE, "append", GroupStateTimeout.NoTimeout)
-    query = updates.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt) \
-        .outputMode("append").trigger(availableNow=True).start()
-    run_to_end(query)
+    block = F.floor(F.col("open_time") / interval_span(block_rows)).cast("long")
+    stream = read_stream(spark, source, CANDLE_LOG, max_files).select(
+        "symbol", "interval", "open_time", "close", "ingest_seq", block.alias("block"))
+    updates = stream.groupBy("symbol", "interval").transformWithStateInPandas(
+        LiveRsi(period, lookback), RSI_OUT, "append", "none")
+    with map_state(spark):
+        query = updates.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt) \
+            .outputMode("append").trigger(availableNow=True).start()
+        run_to_end(query)
     emitted = read_parquet_or_empty(spark, out, RSI_OUT)
     newest = emitted.groupBy(*KEY).agg(F.max_by("rsi", "version").alias("rsi"))
     return newest.filter(F.col("rsi").isNotNull())

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -33,3 +35,15 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     if exc is not None:
         raise exc
     return query
+
+
+@contextmanager
+def map_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state on disk, which states with many entries per key need."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)

@@ -6,10 +6,12 @@ stored for its days and adds only new ones, however late they come; nothing is
 kept in memory between batches.  A micro-batch writes folders named after it,
 which a retry replaces.
 
-Candles are built from the stored trades.  A candle is emitted once the newest
-trade time seen has passed its end by the allowed lateness, and again if a
-later trade falls into it; the last emission counts.  When the input ends, the
-candles still open are computed from their trades.
+Candles are kept so that more trades can be added: with the time and number of
+their first and last trade.  A micro-batch adds its trades to the candles that
+the one before left open, closes those whose end the newest trade time seen has
+passed by the allowed lateness, and hands on the rest.  A trade that falls into
+a closed candle is added to its last emission, which is emitted again; the last
+emission counts.  No batch goes back to earlier trades.
 """
 
 from __future__ import annotations
@@ -17,13 +19,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wickline.functions.timeframes import TIMEFRAME_MINUTES, duration_ms
 from wickline.functions.timeutil import millis_of
-from wickline.operators.ticks import TRADE_KEY, candles_from_ticks, valid_price
+from wickline.operators.ticks import TRADE_KEY, merge_candles, partial_candles, valid_price
 from wickline.schemas import TRADES
 from wickline.sources.files import read_parquet_or_empty
 from wickline.streaming.common import read_stream, run_to_end
@@ -31,6 +33,13 @@ from wickline.streaming.common import read_stream, run_to_end
 CANDLE_COLUMNS = ["symbol", "interval", "open_time", "open", "high", "low", "close", "volume", "trades"]
 CANDLE_KEY = ["symbol", "interval", "open_time"]
 _STORED = T.StructType([*TRADES.fields, T.StructField("batch_id", T.LongType()), T.StructField("day", T.DateType())])
+_TRADE = T.StructType([T.StructField("ms", T.LongType()), T.StructField("tick_id", T.LongType())])
+_CANDLES = T.StructType([
+    T.StructField("symbol", T.StringType()), T.StructField("interval", T.StringType()), T.StructField("open_time", T.LongType()),
+    *[T.StructField(c, T.DoubleType()) for c in ("open", "high", "low", "close", "volume")], T.StructField("trades", T.LongType()),
+    T.StructField("first", _TRADE), T.StructField("last", _TRADE), T.StructField("closed", T.BooleanType()),
+    T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType())])
+PARTIAL = [*CANDLE_COLUMNS, "first", "last"]
 _SEEN = T.StructType([T.StructField("newest", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
@@ -59,31 +68,19 @@ def run_dedup(spark: SparkSession, source: str, out: str, checkpoint: str, max_f
     return _stored(spark, out).select(*TRADES.fieldNames())
 
 
-def _candles(trades: DataFrame, intervals: Sequence[str]) -> DataFrame:
-    """Candles of some stored trades, with their end in milliseconds."""
-    found = candles_from_ticks(trades.select(*TRADES.fieldNames()), list(intervals)).select(*CANDLE_COLUMNS)
-    return found.withColumn("end", F.col("open_time") + duration_ms("interval"))
-
-
-def _around(days: set[dt.date], intervals: Sequence[str]) -> list[dt.date]:
-    """All days whose trades can share a candle with a trade of ``days``."""
-    reach = range(-6, 7) if any(TIMEFRAME_MINUTES[x] > 1440 for x in intervals) else [0]
-    return sorted({d + dt.timedelta(days=k) for d in days for k in reach})
-
-
 def run_candles(spark: SparkSession, source: str, out: str, checkpoint: str,
                 intervals: Sequence[str] = ("1m", "5m", "1h"), lateness: dt.timedelta = dt.timedelta(days=3),
                 max_files: int | None = None) -> DataFrame:
     """Candles of all trades of the stream, each as last emitted.
 
     Under ``out`` lie the valid trades, the newest trade time each micro-batch
-    had seen, and the emissions.
+    had seen, and the candles that it closed or left open.
     """
     for label in intervals:
         if label not in TIMEFRAME_MINUTES:
             raise ValueError(f"unknown timeframe label: {label}")
     late = int(lateness.total_seconds() * 1000)
-    day_of = lambda ms: dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).date()
+    candles = lambda: read_parquet_or_empty(spark, f"{out}/candles", _CANDLES)
 
     def newest_before(batch_id: int | None) -> int | None:
         seen = read_parquet_or_empty(spark, f"{out}/seen", _SEEN)
@@ -92,33 +89,33 @@ def run_candles(spark: SparkSession, source: str, out: str, checkpoint: str,
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         fresh = store_new(batch, batch_id, f"{out}/trades")
-        before, newest = newest_before(batch_id), fresh.agg(F.max(millis_of("ts"))).first()[0]
-        if newest is None:
+        times = [t for t in (newest_before(batch_id), fresh.agg(F.max(millis_of("ts"))).first()[0]) if t is not None]
+        if not times:
             return
-        now = newest if before is None else max(before, newest)
-        touched = {r[0] for r in fresh.select("day").distinct().collect()}
-        first = min(touched) if before is None else day_of(before - late)
-        closing = {first + dt.timedelta(days=k) for k in range((day_of(now - late) - first).days + 1)}
-        trades = _stored(spark, f"{out}/trades").where(
-            (F.col("batch_id") <= batch_id) & F.col("day").isin(_around(touched | closing, intervals)))
-        keys = _candles(fresh, intervals).select(*CANDLE_KEY, F.lit(True).alias("touched"))
-        due = F.col("touched").isNotNull() if before is None else F.col("touched").isNotNull() | (F.col("end") > before - late)
-        (_candles(trades, intervals).where(F.col("end") <= now - late).join(keys, CANDLE_KEY, "left").where(due)
-         .select(*CANDLE_COLUMNS).write.mode("overwrite").parquet(f"{out}/emitted/batch_id={batch_id}"))
-        spark.createDataFrame([(now,)], "newest long").write.mode("overwrite").parquet(f"{out}/seen/batch_id={batch_id}")
+        added = partial_candles(fresh, intervals)
+        day = F.to_date(F.timestamp_millis("open_time"))
+        # Closed before this batch: a few days, as trades are seldom that late.
+        again = added.where(F.col("open_time") + duration_ms("interval") <= (times[0] if len(times) > 1 else 0) - late)
+        days = [r[0] for r in again.select(day).distinct().collect()]
+        emitted = _last(candles().where(F.col("closed") & (F.col("batch_id") < batch_id) & F.col("day").isin(days))
+                        .join(again.select(*CANDLE_KEY), CANDLE_KEY, "left_semi"))
+        left_open = candles().where(~F.col("closed") & (F.col("batch_id") == batch_id - 1)).select(*PARTIAL)
+        closed = F.col("open_time") + duration_ms("interval") <= max(times) - late
+        (merge_candles(added.unionByName(emitted).unionByName(left_open)).withColumns({"closed": closed, "day": day})
+         .repartition("closed", "day").write.mode("overwrite").partitionBy("closed", "day").parquet(f"{out}/candles/batch_id={batch_id}"))
+        (spark.createDataFrame([(max(times),)], "newest long").coalesce(1)
+         .write.mode("overwrite").parquet(f"{out}/seen/batch_id={batch_id}"))
 
     stream = read_stream(spark, source, TRADES, max_files).filter(F.col("ts").isNotNull() & valid_price())
     run_to_end(stream.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
                .trigger(availableNow=True).start())
+    found = candles()
+    last_batch = found.agg(F.max("batch_id")).first()[0]
+    still_open = found.where(~F.col("closed") & (F.col("batch_id") == F.lit(last_batch)))
+    return _last(found.where("closed")).unionByName(still_open.select(*PARTIAL)).select(*CANDLE_COLUMNS)
+
 
-    trades = _stored(spark, f"{out}/trades")
-    newest = newest_before(None)
-    if newest is None:
-        return _candles(trades, intervals).select(*CANDLE_COLUMNS)
-    schema = _candles(trades, intervals).select(*CANDLE_COLUMNS).schema.add("batch_id", "long")
-    last = Window.partitionBy(*CANDLE_KEY).orderBy(F.desc("batch_id"))
-    closed = (read_parquet_or_empty(spark, f"{out}/emitted", schema).withColumn("n", F.row_number().over(last))
-              .where("n = 1").select(*CANDLE_COLUMNS))
-    since = day_of(newest - late - max(TIMEFRAME_MINUTES[x] for x in intervals) * 60_000)
-    still_open = _candles(trades.where(F.col("day") >= F.lit(since)), intervals).where(F.col("end") > newest - late)
-    return closed.unionByName(still_open.select(*CANDLE_COLUMNS))
+def _last(emissions: DataFrame) -> DataFrame:
+    """Every candle as emitted last."""
+    values = [c for c in PARTIAL if c not in CANDLE_KEY]
+    return emissions.groupBy(*CANDLE_KEY).agg(F.max_by(F.struct(*values), "batch_id").alias("c")).select(*CANDLE_KEY, "c.*")
