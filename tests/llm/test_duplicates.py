@@ -136,3 +136,18 @@ def test_graph_search_recalls_nearest_vectors():
     found = Graph(vectors).search(vectors[:200], 64)[0][:, :10]
     true = np.argsort(-(vectors[:200] @ vectors.T), axis=1)[:, :10]
     assert np.mean([len(set(f) & set(t)) / 10 for f, t in zip(found, true)]) > 0.9
+
+
+def test_the_graph_answers_where_links_are_few(monkeypatch):
+    import wickline.llm.embeddings as module
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(6000, 32)) @ np.diag(1 / np.arange(1, 33))  # no links but the planted ones
+    vectors[5000:5040] = vectors[:40] + rng.normal(scale=1e-3, size=(40, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    asked, search = [], module.Graph.search
+    monkeypatch.setattr(module.Graph, "search", lambda self, q, beam, layer=0: asked.append((len(q), beam)) or search(self, q, beam, layer))
+    compared, ids = vectors @ vectors.T >= 0.9999, np.arange(6000)
+    np.fill_diagonal(compared, False)
+    q, v = find_links(vectors, ids, vectors, ids, 0.9999)
+    assert sorted(zip(q.tolist(), v.tolist())) == sorted(zip(*map(np.ndarray.tolist, np.nonzero(compared))))
+    assert sum(n for n, beam in asked if beam == module.BEAM) >= len(vectors)

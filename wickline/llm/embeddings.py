@@ -15,23 +15,26 @@ from wickline.llm.hnsw import Graph
 SHARD, QUERIES = 8192, 32768
 #: First beam; it is doubled until an audit finds no link missing.
 BEAM = 32
+#: A beam of this share of a shard gives way to a full comparison, which is faster by then.
+WIDEST = 1 / 16
 #: One query in so many is audited against all vectors of the shard.
 AUDIT = 16
 
 
 def find_links(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, threshold: float,
-               wanted: float = 0.999) -> tuple[np.ndarray, np.ndarray]:
+               wanted: float = 0.999, wanted_nearest: float = 0.9) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, vector) of different ids with a cosine of at least ``threshold``, found through a graph of the vectors.
 
     Both are unit vectors in double precision, and so every pair is verified.
-    A query whose beam is full of links is asked again with a wider one, and a
-    beam of a quarter of the shard gives way to a full comparison.
-
-    Some queries are audited: compared with every vector.  Those that have links
-    and were answered by the graph must find the share ``wanted`` of their
-    links on average, each query counting the same; else all beams widen.  So
-    few of them that a single lost query would exceed the tolerance can't
-    decide, and then all queries are compared in full.
+    A query whose beam is full of links is asked again with a wider one, up to
+    the share WIDEST of the shard; beyond it, queries are compared in full.
+
+    Some queries are audited: compared with every vector.  The graph must find
+    the nearest other vector of the share ``wanted_nearest`` of them, linked or
+    not, which is harder than to find a link.  Those that have links must
+    find the share ``wanted`` of them on average, each query counting the same,
+    unless they are so few that one lost query would exceed the tolerance.
+    Else all beams widen.
     """
 
     def compare(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,40 +44,65 @@ def find_links(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_
 
     parts = lambda some: np.array_split(some, -(-len(some) // 512))
     join = lambda found: tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
-    audited, enough = np.arange(0, len(queries), AUDIT), 1 / (1 - wanted)
-    true = np.zeros(len(queries), np.int64)
+    beam, everything = BEAM, np.arange(len(queries))
+    if beam >= WIDEST * len(vectors):
+        return join([compare(some) for some in parts(everything)])
+    true, nearest, audited = np.zeros(len(queries), np.int64), np.full(len(queries), -1), np.arange(0, len(queries), AUDIT)
     for some in parts(audited):
-        true += np.bincount(compare(some)[0], minlength=len(queries))
-    beam = BEAM
-    graph = Graph(vectors.astype(np.float32)) if (true > 0).sum() >= enough and 4 * beam < len(vectors) else None
-    while graph and 4 * beam < len(vectors):
-        todo, width, found = np.arange(len(queries)), beam, []
-        by_graph = np.ones(len(queries), dtype=bool)
-        while len(todo):
-            if 4 * width >= len(vectors):
-                found += map(compare, parts(todo))
-                by_graph[todo] = False
+        sims = queries[some] @ vectors.T
+        sims[query_ids[some][:, None] == ids] = -2
+        true[some], nearest[some] = (sims >= threshold).sum(axis=1), sims.argmax(axis=1)
+    graph = Graph(vectors.astype(np.float32))
+    while beam < WIDEST * len(vectors):
+        width, found = beam, []
+        by_graph, met = np.ones(len(queries), dtype=bool), np.zeros(len(queries), dtype=bool)
+        order = audited  # first the audited ones: if they fail, the others need not be asked
+        while len(order):
+            todo = order
+            while len(todo):
+                if width >= WIDEST * len(vectors):
+                    found += map(compare, parts(todo))
+                    by_graph[todo] = False
+                    break
+                again = []
+                for some in parts(todo):
+                    near, sims = graph.search(queries[some].astype(np.float32), width)
+                    met[some] = (near == nearest[some][:, None]).any(axis=1)
+                    full = (near[:, -1] >= 0) & (sims[:, -1] >= threshold - 1e-5)
+                    again.append(some[full])
+                    q, k = np.nonzero((sims >= threshold - 1e-5) & (near >= 0) & ~full[:, None])
+                    q, v = some[q], near[q, k]
+                    sure = (np.einsum("nd,nd->n", queries[q], vectors[v]) >= threshold) & (query_ids[q] != ids[v])
+                    found.append((q[sure], v[sure]))
+                todo, width = np.concatenate(again), 4 * width
+            if order is not audited:
+                return _both_ways(*join(found), ids, query_ids)
+            judged = audited[by_graph[audited]]
+            linked = judged[true[judged] > 0]
+            hits = np.bincount(join(found)[0], minlength=len(queries))
+            if len(judged) and met[judged].mean() < wanted_nearest:
                 break
-            again = []
-            for some in parts(todo):
-                near, sims = graph.search(queries[some].astype(np.float32), width)
-                full = (near[:, -1] >= 0) & (sims[:, -1] >= threshold - 1e-5)
-                again.append(some[full])
-                q, k = np.nonzero((sims >= threshold - 1e-5) & (near >= 0) & ~full[:, None])
-                q, v = some[q], near[q, k]
-                sure = (np.einsum("nd,nd->n", queries[q], vectors[v]) >= threshold) & (query_ids[q] != ids[v])
-                found.append((q[sure], v[sure]))
-            todo, width = np.concatenate(again), 4 * width
-        q, v = join(found)
-        judged = np.flatnonzero(by_graph & (true > 0))
-        if not by_graph.any():
-            return q, v
-        if len(judged) < enough:
-            break
-        if np.minimum(np.bincount(q, minlength=len(queries))[judged] / true[judged], 1).mean() >= wanted:
-            return q, v
+            if len(linked) * (1 - wanted) >= 1 and np.minimum(hits[linked] / true[linked], 1).mean() < wanted:
+                break
+            order, width = np.setdiff1d(everything, audited), beam
+            if not len(order):
+                return _both_ways(*join(found), ids, query_ids)
         beam *= 2
-    return join([compare(some) for some in parts(np.arange(len(queries)))])
+    return join([compare(some) for some in parts(everything)])
+
+
+def _both_ways(q: np.ndarray, v: np.ndarray, ids: np.ndarray, query_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs (q, v), and each turned round where both of its ends are a query and a vector."""
+
+    def places(of: np.ndarray, among: np.ndarray) -> np.ndarray:
+        order = np.argsort(among, kind="stable")
+        at = order[np.minimum(np.searchsorted(among[order], of), len(among) - 1)]
+        return np.where(among[at] == of, at, -1)
+
+    back, to = places(ids, query_ids)[v], places(query_ids, ids)[q]
+    known = (back >= 0) & (to >= 0)
+    pairs = np.unique(np.concatenate([q * len(ids) + v, back[known] * len(ids) + to[known]]))
+    return pairs // len(ids), pairs % len(ids)
 
 
 def _forest(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:

@@ -10,7 +10,7 @@ LINKS = 12
 
 def _similarity(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Dot products of each query with its own row of ids; -2 where there is none (-1)."""
-    out = np.einsum("qd,qkd->qk", queries, vectors[np.maximum(ids, 0)], optimize=True)
+    out = (vectors[np.maximum(ids, 0)] @ queries[:, :, None])[:, :, 0]
     out[ids < 0] = -2
     return out
 
@@ -23,7 +23,7 @@ def _diverse(ids: np.ndarray, sims: np.ndarray, vectors: np.ndarray, most: int)
     order = np.argsort(-sims, axis=1, kind="stable")
     ids, sims = np.take_along_axis(ids, order, 1), np.take_along_axis(sims, order, 1)
     near = vectors[np.maximum(ids, 0)]
-    among = np.einsum("nkd,njd->nkj", near, near, optimize=True)
+    among = near @ near.transpose(0, 2, 1)
     chosen = np.zeros(ids.shape, dtype=bool)
     for k in range(ids.shape[1]):
         closer = (chosen & (among[:, k] > sims[:, k, None])).any(axis=1)
