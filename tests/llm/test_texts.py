@@ -195,3 +195,28 @@ def test_text_slices_keep_texts_whole():
     from wickline.llm.common import text_slices
     texts = pa.array(["a" * 10, None, "b" * 50, "", "c"])
     assert [(at, part.to_pylist()) for at, part in text_slices(texts, 20)] == [(0, ["a" * 10, ""]), (2, ["b" * 50]), (3, ["", "c"])]
+
+
+def test_mixture_tells_the_order_of_every_pass(spark):
+    rows = [(k, " ".join(["w"] * 10), "small" if k < 40 else "large") for k in range(400)]
+    drawn = mixing.mixture(spark.createDataFrame(rows, "doc_id long, text string, source string"), block_words=50, ordered=True).collect()
+    orders = {}
+    for r in sorted(drawn, key=lambda r: (r["source"], r["epoch"], r["turn"], r["place"])):
+        orders.setdefault((r["source"], r["epoch"]), []).append((r["turn"], r["doc_id"]))
+    first, second = (orders["small", e] for e in (0, 1))
+    assert len(first) == len(second) == 40 and [d for _, d in first] != [d for _, d in second]
+    for order in orders.values():
+        turns = sorted({t for t, _ in order})
+        assert turns == list(range(len(turns)))  # a part of a pass is its first blocks
+
+
+def test_shuffled_token_files_keep_copies_apart(spark, odd_docs, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    copies = spark.createDataFrame([(k // 4, f"text {k // 4}") for k in range(800)], "doc_id long, text string").repartition(3)
+    copies.write.parquet(f"{tmp_path}/docs")
+    tokens.write_tokens(spark.read.parquet(f"{tmp_path}/docs"), path, f"{tmp_path}/ids", shuffled=True)
+    found = tokens.token_index(spark.read.schema(tokens.SHARD).parquet(f"{tmp_path}/ids")).orderBy("start").collect()
+    assert [r["start"] for r in found] == [sum(r["n_tokens"] for r in found[:k]) for k in range(len(found))]
+    order = [r["doc_id"] for r in found]
+    assert sorted(order) == [k // 4 for k in range(800)]
+    assert sum(a == b for a, b in zip(order, order[1:])) < 20

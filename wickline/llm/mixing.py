@@ -40,7 +40,7 @@ def temperature_weights(words: np.ndarray, budget: float, entropy: float = 0.95,
 
 
 def mixture(docs: DataFrame, budget_share: float = 1.0, entropy: float = 0.95, repeats: float = 4.0,
-            block_words: int = BLOCK_WORDS, seed: int = 42) -> DataFrame:
+            block_words: int = BLOCK_WORDS, seed: int = 42, ordered: bool = False) -> DataFrame:
     """Draw documents so that sources have temperature weights of a word budget.
 
     The budget is ``budget_share`` times the words of ``docs``.  A source gets
@@ -51,12 +51,14 @@ def mixture(docs: DataFrame, budget_share: float = 1.0, entropy: float = 0.95, r
     are ever sorted or summed in one task, only its blocks.
 
     Returns all columns of ``docs`` plus ``epoch`` (the pass, from 0) for every
-    drawn copy.  A null source is a source of its own.  Texts without words use
-    no budget and appear once in every full pass.  Columns of ``docs`` named
-    ``epoch`` are replaced.
+    drawn copy.  With ``ordered``, it also has ``turn`` (the block's place in that pass, from 0)
+    and ``place`` (a number): sorted by all three, a source's copies stand as
+    drawn.  A null source is a source of its own.  Texts without words use
+    no budget and appear once in every full pass.  Columns of ``docs`` with
+    the names of added ones are replaced.
     """
     spark = docs.sparkSession
-    docs = docs.drop("epoch")
+    docs = docs.drop("epoch", *(["turn", "place"] if ordered else []))
     doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     rows = docs.select(doc.alias("doc"), F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("src"),
                        F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"[ \t-\r]+"), lambda w: w != ""))
@@ -71,8 +73,12 @@ def mixture(docs: DataFrame, budget_share: float = 1.0, entropy: float = 0.95, r
     rows = rows.join(plan, "src", "left").withColumns({
         "block": F.pmod("spot", F.coalesce("blocks", F.lit(1))), "passes": F.coalesce("passes", F.lit(1.0))})
     blocks = rows.groupBy("src", "block", "passes").agg(F.sum("words").alias("words"))
-    turn = F.xxhash64(F.lit(seed), F.floor("passes"), "src", "block")
-    ahead = Window.partitionBy("src").orderBy(turn, "block")
+    turn = lambda epoch: F.xxhash64(F.lit(seed), epoch, "src", "block")
+    in_pass = Window.partitionBy("src", "epoch").orderBy(turn(F.col("epoch")), "block")
+    turns = (blocks.select("src", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor("passes"))).alias("epoch"))
+             .select("src", "block", "epoch", (F.row_number().over(in_pass) - 1).alias("turn"))
+             .groupBy("src", "block").agg(F.sort_array(F.collect_list(F.struct("epoch", "turn"))).alias("turns")))
+    ahead = Window.partitionBy("src").orderBy(turn(F.floor("passes")), "block")
     blocks = blocks.select(
         "src", "block", F.sum("words").over(ahead).alias("upto"), F.col("words").alias("in_block"),
         (F.sum("words").over(Window.partitionBy("src")) * (F.col("passes") - F.floor("passes"))).alias("wanted"))
@@ -85,10 +91,12 @@ def mixture(docs: DataFrame, budget_share: float = 1.0, entropy: float = 0.95, r
     last = (rows.select("src", "block", "spot", "words").join(cut, ["src", "block"])
             .withColumn("upto", F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, 0)))
             .where("upto <= room and words > 0").groupBy("src", "block").agg(F.max("spot").alias("last_spot")))
-    plan = blocks.join(last, ["src", "block"], "left").select(
-        "src", "block", F.when(F.col("room") == float("inf"), F.lit(2**63 - 1)).when(F.col("room") < 0, F.lit(None))
+    plan = blocks.join(last, ["src", "block"], "left").join(turns, ["src", "block"]).select(
+        "src", "block", "turns", F.when(F.col("room") == float("inf"), F.lit(2**63 - 1)).when(F.col("room") < 0, F.lit(None))
         .otherwise(F.col("last_spot")).alias("last_spot"))
     extra = F.when((F.col("spot") <= F.col("last_spot")) & (F.col("words") > 0), 1).otherwise(0)
     copies = (F.floor("passes") + extra).cast("int")
+    order = [F.element_at("turns", F.col("epoch") + 1)["turn"].alias("turn"), "place"] if ordered else []
     return (rows.join(plan, ["src", "block"]).where(copies > 0)
-            .select("doc.*", F.explode(F.sequence(F.lit(0), copies - 1)).alias("epoch")))
+            .select("doc", "turns", F.col("spot").alias("place"), F.explode(F.sequence(F.lit(0), copies - 1)).alias("epoch"))
+            .select("doc.*", "epoch", *order))

@@ -50,22 +50,24 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Draw the documents of a training mixture: doc_id, source and pass of every copy."""
-    return mixture(read(spark, tables_dir, "documents")).select("doc_id", "source", "epoch", "n_chars")
+    """Draw the documents of a training mixture: every copy with its pass and its place in it."""
+    return mixture(read(spark, tables_dir, "documents"), ordered=True).select("doc_id", "source", "epoch", "n_chars", "turn", "place")
 
 
 def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def token_files(docs: DataFrame) -> DataFrame:
+def token_files(docs: DataFrame, shuffled: bool = False) -> DataFrame:
     """Write documents as token files to the shared folder and index what was written.
 
+    They stand in ascending doc_id order, or in a random one if ``shuffled``.
+
     The tokenizer file lies in the folder named by the environment variable
     TOKENIZER_DIR.
     """
     path = new_folder(docs.sparkSession, "tokens")
-    write_tokens(docs, tokenizer_file(), path)
+    write_tokens(docs, tokenizer_file(), path, shuffled=shuffled)
     return token_index(docs.sparkSession.read.schema(SHARD).parquet(path))
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from wickline.llm.common import text_bytes, text_slices
 from wickline.llm.repair import Grammar, compress, expand, expanded_lengths
 
-#: One row of a token file.  Binary columns hold little-endian unsigned 32-bit integers.
+#: One row of a token file; shards are sorted by ``first_doc`` (the first document's
+#: id, or its number in a random order) and ``part``.  Binary columns hold little-endian unsigned 32-bit integers.
 SHARD = ("first_doc long, part int, n_tokens long, doc_ids array<long>, doc_ends binary, symbols binary, "
          "first_symbol int, rules binary, lengths binary")
 #: Bytes of encoded pieces that a Python worker remembers, about.
@@ -130,10 +131,14 @@ def encoder(path: str) -> Encoder:
     return _encoders[path]
 
 
-def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 2) -> None:
+def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 2, shuffled: bool = False) -> None:
     """Write the token ids of ``docs`` (``doc_id``, ``text``) to ``path``, in ascending doc_id order.
 
-    Documents are dealt by ranges of doc_id and cut into shards of a few MB of
+    With ``shuffled``, documents stand in a random order instead, in which the
+    copies of a repeated document are far apart and every stretch has the
+    sources' shares of the whole.
+
+    Documents are dealt by ranges of that order and cut into shards of a few MB of
     text.  A shard is one row of a Parquet file (see SHARD): its documents'
     ids as Re-Pair symbols with the shard's own grammar.  Null and empty texts
     consist of the end id; documents with equal ids are all kept.
@@ -142,11 +147,11 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 2) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = 0
         for batch in batches:
-            for at, texts in text_slices(batch.column(1)):
+            for at, texts in text_slices(batch.column(2)):
                 ids, ends = encoder(tokenizer).encode(texts, end_id)
                 symbols, doc_ends, grammar = compress(ids, ends)
-                doc_ids = batch.column(0).slice(at, len(texts))
-                row = {"first_doc": doc_ids[0].as_py(), "part": part, "n_tokens": len(ids), "doc_ids": doc_ids.to_pylist(),
+                doc_ids = batch.column(1).slice(at, len(texts))
+                row = {"first_doc": batch.column(0)[at].as_py(), "part": part, "n_tokens": len(ids), "doc_ids": doc_ids.to_pylist(),
                        "doc_ends": doc_ends.astype("<u4").tobytes(), "symbols": symbols.astype("<u4").tobytes(),
                        "first_symbol": grammar.first, "rules": grammar.rules.astype("<u4").tobytes(),
                        "lengths": grammar.lengths.astype("<u4").tobytes()}
@@ -156,8 +161,11 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 2) ->
     schema = pa.schema([("first_doc", pa.int64()), ("part", pa.int32()), ("n_tokens", pa.int64()),
                         ("doc_ids", pa.list_(pa.int64())), ("doc_ends", pa.binary()), ("symbols", pa.binary()),
                         ("first_symbol", pa.int32()), ("rules", pa.binary()), ("lengths", pa.binary())])
-    (docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("doc_id"), "text")
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63))
+    # The row's number differs between copies, and written tables keep it when a task is repeated.
+    order = F.xxhash64(doc_id, F.monotonically_increasing_id()) if shuffled else doc_id
+    (docs.select(order.alias("order"), doc_id.alias("doc_id"), "text")
+     .repartitionByRange("order").sortWithinPartitions("order", F.xxhash64("text"))
      .mapInArrow(run, SHARD).write.parquet(path))
 
 
