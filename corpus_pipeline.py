@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write token files in ascending doc_id order and return their index."""
-    return token_files(docs)
+    """Write token files in a random order, copies of a document far apart, and return their index."""
+    return token_files(docs, shuffled=True)
 
 
 STAGES = [
