@@ -70,7 +70,8 @@ def mixture(docs: DataFrame, budget_share: float = 1.0, entropy: float = 0.95, r
     plan = spark.createDataFrame([(s, round(float(w) * total * budget_share / n, 9), -(-n // block_words))
                                   for (s, n), w in zip(sizes, shares)], "src string, passes double, blocks long")
 
-    rows = rows.join(plan, "src", "left").withColumns({
+    few = len(sizes) <= 100_000  # a row of some 50 bytes each; with more sources, documents are shuffled by source
+    rows = rows.join(F.broadcast(plan) if few else plan, "src", "left").withColumns({
         "block": F.pmod("spot", F.coalesce("blocks", F.lit(1))), "passes": F.coalesce("passes", F.lit(1.0))})
     blocks = rows.groupBy("src", "block", "passes").agg(F.sum("words").alias("words"))
     turn = lambda epoch: F.xxhash64(F.lit(seed), epoch, "src", "block")
