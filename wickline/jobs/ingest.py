@@ -51,3 +51,10 @@ def fetch_failure_alerts(spark: SparkSession, tables_dir: str, as_of: int = DEFA
     written = spark.read.parquet(f"{root}/notices/batch_id={as_of}")
     write_batch(P.notice_outbox(written, bot_name), f"{root}/outbox", as_of)
     return written.select("symbol", "interval", F.col("message"))
+
+
+def poll_and_alert(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_AS_OF, zone: str = DEFAULT_ZONE,
+                   bot_name: str = DEFAULT_BOT_NAME) -> DataFrame:
+    """One complete launch at ``as_of``; returns its messages, failed fetches included."""
+    tables = (read_table(spark, tables_dir, t) for t in ("watchlist", "bar_responses", "candle_log", "alert_log"))
+    return P.launch(spark, *tables, state_dir(spark, "launches", tables_dir), as_of, zone, bot_name)

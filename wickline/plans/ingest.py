@@ -20,8 +20,8 @@ from wickline.functions.timeutil import DEFAULT_ZONE, local_minute_text
 from wickline.operators.indicators import prefix_rsi_array
 from wickline.operators.scan import materialise
 from wickline.operators.stored import latest_open_time, latest_revisions
-from wickline.plans.alerts import outbox_payloads
-from wickline.schemas import CANDLE_COLUMNS
+from wickline.plans.alerts import DEFAULT_BOT_NAME, AlertStore, outbox_payloads, run_rsi_alerts
+from wickline.schemas import CANDLE_COLUMNS, CANDLES
 from wickline.sources.exchange import (BAR_FIELDS, RESPONSE_KEY, bar_is_well_formed, bar_struct,
                                        distinct_responses, response_status)
 from wickline.sources.files import read_parquet_or_empty, write_batch
@@ -178,6 +178,31 @@ def run_ingest(spark: SparkSession, watchlist: DataFrame, responses: DataFrame,
     return fold_table(candle_log, store.revisions(upto=as_of))
 
 
+def launch(spark: SparkSession, watchlist: DataFrame, responses: DataFrame, candle_log: DataFrame, ledger: DataFrame,
+           root: str, as_of: int, zone: str = DEFAULT_ZONE, bot_name: str = DEFAULT_BOT_NAME) -> DataFrame:
+    """One launch of the tracker: poll the due series, store their candles, report failures, then alert.
+
+    Failures are judged on the table before the polls, alerts on the whole
+    table after them; a failed series keeps its older candles.  Under ``root``
+    lie the polled revisions, the updated table, the messages' payloads and the
+    ledger, each with a folder for ``as_of`` that a repeated run replaces.
+    Failures never enter the ledger.
+    """
+    store = CandleStore(spark, f"{root}/ingest")
+    key = [*SERIES, "open_time"]
+    before = candle_log.select(*key).unionByName(store.revisions(before=as_of).select(*key))
+    failed = fetch_failures(watchlist, responses, before, as_of)
+    failed = spark.read.schema(failed.schema).parquet(write_batch(failed, f"{root}/failures", as_of))
+    write_batch(notice_outbox(failed, bot_name), f"{root}/failures_outbox", as_of)
+
+    table = run_ingest(spark, watchlist, responses, candle_log, store, as_of, zone=zone)
+    table = spark.read.schema(CANDLES).parquet(write_batch(table, f"{root}/candles", as_of))
+    alerts = run_rsi_alerts(spark, table, ledger, AlertStore(spark, f"{root}/alerts"), as_of, zone=zone, bot_name=bot_name)
+    columns = ["alert_type", "symbol", "interval", "open_time", "rsi", "message"]
+    return alerts.select(*columns).unionByName(failed.withColumns({
+        "alert_type": F.lit("FETCH_FAILED"), "open_time": F.lit(None).cast("long"), "rsi": F.lit(None).cast("double")}).select(*columns))
+
+
 def fetch_failures(watchlist: DataFrame, responses: DataFrame, stored: DataFrame, as_of: int) -> DataFrame:
     """One notice per due series whose newest landed response failed, is empty or is missing."""
     due = due_series(tracked_series(watchlist), stored, as_of).filter("due")
