@@ -14,6 +14,7 @@ from wickline.functions.numeric import col_of, nan_to_null
 
 DEFAULT_ZONE = "America/Mexico_City"
 MINUTE_TEXT = "yyyy-MM-dd HH:mm"
+DAY_MS = 86_400_000
 
 
 def epoch_millis(value) -> Column:
@@ -37,6 +38,11 @@ def to_timestamp_ms(ms) -> Column:
     return F.timestamp_millis(col_of(ms))
 
 
+def utc_day(ms) -> Column:
+    """Number of the UTC day of epoch ms, 0 for 1970-01-01."""
+    return F.floor(col_of(ms) / F.lit(DAY_MS)).cast("long")
+
+
 def local_wall_time(ms, zone: str = DEFAULT_ZONE) -> Column:
     """Wall time in ``zone`` of epoch ms, as a TIMESTAMP_NTZ."""
     return F.from_utc_timestamp(to_timestamp_ms(ms), zone).cast("timestamp_ntz")

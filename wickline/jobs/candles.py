@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,24 +12,15 @@ from wickline.functions.timeutil import (DEFAULT_ZONE, local_minute_text, local_
 from wickline.jobs.common import DEFAULT_AS_OF, stored_candles
 from wickline.operators import stored as S
 from wickline.plans.repair import repaired_candles
-from wickline.schemas import CANDLE_COLUMNS, CANDLE_LOG, CANDLES
+from wickline.plans.upsert import CandleTable
+from wickline.schemas import CANDLE_COLUMNS, CANDLE_LOG
 from wickline.session import state_dir
 from wickline.sources.tables import read_table
 
 
 def upsert_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fold the revision log into the keyed table and write it to a new folder.
-
-    The snapshot folder is named after the newest revision it contains, so it
-    never coincides with the log it was read from and a rerun rewrites the
-    same snapshot.
-    """
-    log = read_table(spark, tables_dir, "candle_log")
-    table = S.latest_revisions(log)
-    newest = log.agg(F.max("ingest_seq")).first()[0]
-    path = posixpath.join(state_dir(spark, "candle_table", tables_dir), f"upto={newest}")
-    table.write.mode("overwrite").parquet(path)
-    return spark.read.schema(CANDLES).parquet(path)
+    """Bring the stored candle table up to date with the revision log; only days with new revisions are written."""
+    return CandleTable(spark, state_dir(spark, "candle_table", tables_dir)).upsert(read_table(spark, tables_dir, "candle_log"))
 
 
 def candle_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ A rule looks at the second-newest candle of every stored series: the
 newest one is usually still forming.  A candidate alerts when it has closed
 by ``as_of``, its indicator is beyond the threshold and the ledger does not hold
 it under the rule's alert type yet.  Alerts then go to an outbox (one payload per channel, no secrets) and to
-the ledger, each as one batch folder that a retry overwrites.  The current
+the ledger, each as one batch folder that a retry overwrites; the ledger's are partitioned by candle day.  The current
 batch is left out of the ledger lookup, so a retry recomputes the same alerts
 instead of suppressing its own.
 """
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wickline.functions.text import ADX_OVER_25, RSI_OVER_70, RSI_UNDER_30, alert_message
-from wickline.functions.timeutil import DEFAULT_ZONE, local_minute_text
-from wickline.operators.stored import KEY, closed, nth_newest, overbought, oversold
+from wickline.functions.timeutil import DEFAULT_ZONE, local_minute_text, utc_day
+from wickline.operators.scan import materialise
+from wickline.operators.stored import KEY, closed, newest, nth_newest, overbought, oversold
 from wickline.sources.files import read_parquet_or_empty, write_batch
 
 CHANNELS = ["telegram", "discord"]
@@ -31,6 +32,7 @@ LEDGER = T.StructType([
     T.StructField("open_time", T.LongType()),
     T.StructField("alert_type", T.StringType()),
     T.StructField("batch_id", T.LongType()),
+    T.StructField("day", T.LongType()),
 ])
 
 ALERTS = T.StructType([
@@ -54,8 +56,16 @@ OUTBOX = T.StructType([
 
 
 def unsent(candidates: DataFrame, ledger: DataFrame, alert_type: str = RSI_UNDER_30) -> DataFrame:
-    """Candidates the ledger does not hold under the same key and alert type."""
-    sent = ledger.filter(F.col("alert_type") == alert_type).select(*KEY)
+    """Candidates the ledger does not hold under the same key and alert type.
+
+    A ledger with a ``day`` column is read for the candidates' days only.  Their
+    list is broadcast; it has one row per day of history at most.
+    """
+    sent = ledger.filter(F.col("alert_type") == alert_type)
+    if "day" in ledger.columns:
+        days = candidates.select(utc_day("open_time").alias("day")).distinct()
+        sent = sent.join(F.broadcast(days), "day", "left_semi")
+    sent = sent.select(*KEY)
     return candidates.join(sent, KEY, "left_anti")
 
 
@@ -128,7 +138,7 @@ class AlertStore:
 
     def ledger(self, landed: DataFrame | None = None, exclude_batch: int | None = None,
                upto_batch: int | None = None) -> DataFrame:
-        """Landed ledger entries plus the batches written here.
+        """Landed ledger entries plus the batches written here, with the candle's UTC ``day``.
 
         ``exclude_batch`` leaves one batch out (the one being retried);
         ``upto_batch`` keeps only batches written at or before it.
@@ -138,8 +148,8 @@ class AlertStore:
             own = own.filter(F.col("batch_id") != exclude_batch)
         if upto_batch is not None:
             own = own.filter(F.col("batch_id") <= upto_batch)
-        own = own.select(*[f.name for f in LEDGER.fields])
-        return own if landed is None else landed.select(*own.columns).unionByName(own)
+        own = own.select(*LEDGER.fieldNames())
+        return own if landed is None else landed.withColumn("day", utc_day("open_time")).select(*own.columns).unionByName(own)
 
     def record(self, alerts: DataFrame, batch_id: int, bot_name: str = DEFAULT_BOT_NAME) -> DataFrame:
         """Write one batch: the alerts, then the outbox, then the ledger.
@@ -151,7 +161,8 @@ class AlertStore:
         sent = self.spark.read.schema(alerts.schema).parquet(f"{self.table('alerts')}/batch_id={int(batch_id)}")
         box = outbox_payloads(sent, bot_name).select(*[f.name for f in OUTBOX.fields])
         write_batch(box, self.table("outbox"), batch_id)
-        write_batch(sent.select(*KEY, "alert_type"), self.table("ledger"), batch_id)
+        entries = sent.select(*KEY, "alert_type", utc_day("open_time").alias("day"))
+        write_batch(entries.coalesce(1), self.table("ledger"), batch_id, by=["day"])
         return sent
 
     def outbox(self, batch_id: int) -> DataFrame:
@@ -163,5 +174,6 @@ def run_rsi_alerts(spark: SparkSession, stored: DataFrame, landed_ledger: DataFr
                    bot_name: str = DEFAULT_BOT_NAME) -> DataFrame:
     """One alert run: compute, write outbox and ledger as batch ``as_of``, return the alerts."""
     ledger = store.ledger(landed_ledger, exclude_batch=as_of)
-    alerts = rsi_alerts(stored, ledger, as_of, threshold, zone)
+    # Two candles a series, read for the ledger's days and again for the alerts.
+    alerts = rsi_alerts(materialise(newest(stored, 2)), ledger, as_of, threshold, zone)
     return store.record(alerts, as_of, bot_name)

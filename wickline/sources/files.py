@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -17,12 +19,12 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType)
         raise
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
-    """Write ``df`` as batch ``batch_id`` of the table at ``root``.
+def write_batch(df: DataFrame, root: str, batch_id: int, by: Sequence[str] = ()) -> str:
+    """Write ``df`` as batch ``batch_id`` of the table at ``root``, partitioned ``by`` columns if given.
 
     The batch lands in its own ``batch_id=`` folder and a retry overwrites
     exactly that folder, so a batch is written once however often it runs.
     """
     path = f"{root.rstrip('/')}/batch_id={int(batch_id)}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*by).parquet(path)
     return path

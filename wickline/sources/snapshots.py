@@ -35,18 +35,26 @@ class Snapshots:
     def partitions(self, run: int | None) -> DataFrame:
         """The partitions of the table as ``run`` left it, with the run that wrote each."""
         lists = read_parquet_or_empty(self.spark, f"{self.root}/lists", self._lists)
-        return lists.where(F.lit(False) if run is None else F.col("upto") == run).drop("upto")
+        return lists.where(F.lit(False) if run is None else (F.col("upto") == run) & F.col("run").isNotNull()).drop("upto")
 
     def read(self, run: int | None) -> DataFrame:
         """The table as ``run`` left it (empty for None); filters on partition columns skip the rest."""
         rows = read_parquet_or_empty(self.spark, f"{self.root}/rows", self._stored)
         return rows.join(self.partitions(run), ["run", *self.by], "left_semi").select(*self.schema.fieldNames())
 
-    def replace(self, rows: DataFrame, before: int | None, run: int) -> None:
-        """Make ``run`` from ``before``: all partitions that occur in ``rows`` hold these rows only."""
+    def replace(self, rows: DataFrame, before: int | None, run: int, gone: DataFrame | None = None) -> None:
+        """Make ``run`` from ``before``: all partitions that occur in ``rows`` hold these rows only.
+
+        Partitions listed in ``gone`` leave the table.  A large partition is
+        written by several tasks, small ones share a task.
+        """
         rows = rows.select(*self.schema.fieldNames())
-        rows.repartition(*self.by).write.mode("overwrite").partitionBy(*self.by).parquet(f"{self.root}/rows/run={run}")
+        rows.hint("rebalance", *[F.col(c) for c in self.by]).write.mode("overwrite").partitionBy(*self.by).parquet(f"{self.root}/rows/run={run}")
         written = read_parquet_or_empty(self.spark, f"{self.root}/rows", self._stored).where(F.col("run") == run).select(*self.by).distinct()
         kept = self.partitions(before).join(written, self.by, "left_anti")
-        (kept.unionByName(written.withColumn("run", F.lit(run).cast("long"))).coalesce(1)
+        if gone is not None:
+            kept = kept.join(gone, self.by, "left_anti")
+        # A row without a run marks the list as written, also when the table is empty.
+        marker = self.spark.createDataFrame([(None,) * len(kept.columns)], kept.schema)
+        (kept.unionByName(written.withColumn("run", F.lit(run).cast("long"))).unionByName(marker).coalesce(1)
          .write.mode("overwrite").parquet(f"{self.root}/lists/upto={run}"))
