@@ -181,6 +181,24 @@ def test_main_text(spark):
     assert got == {1: (article, len(article)), 2: ("", 0), 3: ("", 0), 4: ("plain text", 10), 5: ("a\nb", 3)}
 
 
+@pytest.mark.parametrize("block, text", [
+    ("<p class=\"a\"\">Stray quote</p>", "Stray quote"),
+    ("<p title='don't'>It isn't lost</p>", "It isn't lost"),
+    ("<p title='a > b'>Greater</p>", "Greater"),
+    ("<figure><img src=a.png><figcaption>The quay in 1920</figcaption></figure>", "The quay in 1920"),
+    ("<ul><li><a href=x>First plan</a></li><li><a href=y>Second plan</a></li></ul>", "First plan\nSecond plan"),
+    ("<table><tr><th>Year</th><th>Ships</th></tr><tr><td>1920</td><td>12</td></tr></table>", "Year\nShips\n1920\n12"),
+    ("<h2 id='related-work'>Related work</h2>", "Related work"),
+    ("<h3 id=social-history>Social history</h3>", "Social history"),
+    ("<section id='search-tips'><h2>Search tips</h2></section>", "Search tips")])
+def test_blocks_of_an_article_stay_whole(block, text):
+    around = "<p>The harbour was rebuilt after the storm and the new quay opened to ships in spring of that year.</p>"
+    page = (f"<html><body><nav><ul><li><a>Home</a></li><li><a>News</a></li></ul></nav><article><h1>Harbour</h1>{around}{block}"
+            f"{around}</article><section id=comments><p>I disagree</p></section><footer>c 2020</footer></body></html>")
+    kept = around[3:-4]
+    assert webpages.main_text(page, webpages.learned_trees()) == f"Harbour\n{kept}\n{text}\n{kept}"
+
+
 def test_extraction_on_unseen_layouts():
     rng, trees, same = random.Random(99), webpages.learned_trees(), 0
     for _ in range(100):

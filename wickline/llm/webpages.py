@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 from html import unescape
 
 import numpy as np
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from wickline.llm.boosting import Trees, boost
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>", re.S)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+#: An attribute as browsers read it: its name runs to white space, "/", ">" or "=", and may hold a stray quote.
+_ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)?+"""
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*+)((?:[\s/]++|{_ATTRIBUTE})*+)>|<[!?][^>]*>", re.S)
+_EACH = re.compile(_ATTRIBUTE)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is never page text.
 _SILENT = frozenset("script style template noscript textarea select option svg iframe object canvas title head".split())
@@ -24,6 +26,7 @@ _RAW = frozenset("script style textarea title noscript template".split())
 #: Elements that stand in a line of text; all others begin and end a block.
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: What attribute tokens and element names can say about an element.
 HINTS = {
     "main": "article main content post entry story body text prose page",
@@ -43,10 +46,22 @@ for _k, _words in enumerate(HINTS.values()):
         _HINT_OF.setdefault(_w, []).append(_k)
 
 
-@cache
-def _hints(tag: str, names: str) -> tuple[int, ...]:
-    """Which hints an element gives by its name and by its class, id and role."""
-    tokens = [tag, *re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())]
+@lru_cache(1 << 16)
+def _hints(tag: str, attributes: str) -> tuple[int, ...]:
+    """Which hints an element gives by its name and by its class, id and role.
+
+    Ids of headings and most ids of sections are link targets made from the
+    text below, such as ``related-work``.  They say nothing about the element;
+    a section's id counts if it has no other words than hints.
+    """
+    tokens = [tag]
+    for m in _EACH.finditer(attributes):
+        name, _, value = m[0].partition("=")
+        name = name.strip().lower()
+        if name in ("class", "id", "role"):
+            words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower())
+            anchor = name == "id" and (tag in _HEADINGS or tag == "section" and not all(w in _HINT_OF for w in words))
+            tokens += [] if anchor else words
     return tuple(sorted({k for t in tokens for k in _HINT_OF.get(t, ())}))
 
 
@@ -97,11 +112,10 @@ class Page:
                         break
             if tag == "body":  # a head that was never closed ends here
                 silent, open_at = 0, [i for i in open_at if self.tag[i] not in _SILENT]
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[3])) if m[3] else ""
             self.parent.append(open_at[-1])
             self.depth.append(len(open_at))
             self.tag.append(tag)
-            self.hints.append(_hints(tag, names))
+            self.hints.append(_hints(tag, m[3]))
             open_at.append(len(self.tag) - 1)
             silent += tag in _SILENT
         if at < len(source) and not silent:
@@ -170,6 +184,14 @@ def _layout(rng: random.Random) -> str:
     paragraph = lambda: f"<p keep>{say(1, 4) if rng.random() < .15 else say(5, 120)}{rng.choice(['', '', f' <b keep>{say(1, 60)}</b>', f' <a keep>{say(1, 4)}</a>'])}</p>"
     links = lambda: "<ul>" + "".join(f"<li><a>{say(1, 4)}</a></li>" for _ in range(rng.randint(2, 9))) + "</ul>"
 
+    several = lambda make, a, b: "".join(make() for _ in range(rng.randint(a, b)))
+    figure = lambda: f"<figure keep><figcaption keep>{say(1, 25)}</figcaption></figure>"
+    reading = lambda: f"<ul keep>{several(lambda: f'<li keep><a keep>{say(1, 6)}</a></li>', 2, 8)}</ul>"
+
+    def table() -> str:
+        width = rng.randint(2, 5)
+        return f"<table keep>{several(lambda: f'<tr keep>{several(lambda: f"<td keep>{say(1, 3)}</td>", width, width)}</tr>', 2, 8)}</table>"
+
     def other(hint: str) -> str:
         tag = {"menu": "nav", "header": "header", "footer": "footer", "side": "aside", "form": "form"}.get(hint, "section")
         inside = {"menu": links(), "header": f"<h2>{say(1, 5)}</h2>" + links() * rng.randint(0, 1),
@@ -182,12 +204,14 @@ def _layout(rng: random.Random) -> str:
         tag = rng.choice(["div", "div", "section"])
         return f"<{tag} class='{pick(hint)}'>{inside}</{tag}>"
 
+    if rng.random() < .1:  # a bare page of a few words
+        return several(lambda: f"<p keep>{say(1, 3)[:rng.randint(1, 20)]}</p>", 1, 4)
     others = [h for h in HINTS if h != "main"]
     body = [f"<h1 keep>{say(2, 12)}</h1>"] * (rng.random() < .8)
     for _ in range(rng.randint(1, 12)):
         body.append(rng.choice([paragraph, paragraph, paragraph, paragraph, lambda: f"<h2 keep>{say(1, 8)}</h2>",
                                 lambda: f"<ul keep><li keep>{say(2, 20)}</li><li keep>{say(2, 20)}</li></ul>",
-                                lambda: f"<blockquote keep>{say(5, 40)}</blockquote>",
+                                lambda: f"<blockquote keep>{say(5, 40)}</blockquote>", figure, table, reading,
                                 lambda: other(rng.choice(others))])())
     article = "".join(body)
     tag = rng.choice(["article", "main", "div", "div"])
