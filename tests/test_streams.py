@@ -148,3 +148,13 @@ def test_rsi_stream_is_order_free(spark, sf0001):
     got = SC.run_rsi_stream(spark, src, root, max_files=1, block_rows=5)  # windows reach over many blocks
     want = rsi_lookback(latest_revisions(read_table(spark, sf0001, "candle_log")))
     assert_same_rows(got.select("symbol", "interval", "open_time", "rsi").toPandas(), want.toPandas())
+
+
+def test_candle_stream_shuffles_little_more_than_the_trades(spark, sf0001, trades_dir):
+    import re
+    from wickline.operators.ticks import partial_candles
+    trades = read_table(spark, sf0001, "trades").filter("price > 0").dropDuplicates(["symbol", "tick_id"])
+    trades.write.mode("overwrite").parquet(f"{trades_dir}-once")
+    trades = spark.read.parquet(f"{trades_dir}-once")
+    plan = partial_candles(trades, ["1m", "5m", "1h"])._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1

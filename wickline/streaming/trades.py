@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from wickline.functions.timeframes import TIMEFRAME_MINUTES, duration_ms
 from wickline.functions.timeutil import millis_of
-from wickline.operators.ticks import TRADE_KEY, merge_candles, partial_candles, valid_price
+from wickline.operators.ticks import TRADE_KEY, candle_starts, merge_candles, partial_candles, valid_price
 from wickline.schemas import TRADES
 from wickline.sources.files import read_parquet_or_empty
 from wickline.streaming.common import read_stream, run_to_end
@@ -92,17 +92,23 @@ def run_candles(spark: SparkSession, source: str, out: str, checkpoint: str,
         times = [t for t in (newest_before(batch_id), fresh.agg(F.max(millis_of("ts"))).first()[0]) if t is not None]
         if not times:
             return
-        added = partial_candles(fresh, intervals)
+        found = partial_candles(fresh, intervals)
         day = F.to_date(F.timestamp_millis("open_time"))
-        # Closed before this batch: a few days, as trades are seldom that late.
-        again = added.where(F.col("open_time") + duration_ms("interval") <= (times[0] if len(times) > 1 else 0) - late)
-        days = [r[0] for r in again.select(day).distinct().collect()]
-        emitted = _last(candles().where(F.col("closed") & (F.col("batch_id") < batch_id) & F.col("day").isin(days))
-                        .join(again.select(*CANDLE_KEY), CANDLE_KEY, "left_semi"))
-        left_open = candles().where(~F.col("closed") & (F.col("batch_id") == batch_id - 1)).select(*PARTIAL)
+        if len(times) > 1:
+            # Closed before this batch: a few days, as trades are seldom that late.
+            before = times[0] - late
+            again = candle_starts(fresh.where(millis_of("ts") < before), intervals) \
+                .where(F.col("open_time") + duration_ms("interval") <= before).persist()
+            days = [r[0] for r in again.select(day).distinct().collect()]
+            emitted = _last(candles().where(F.col("closed") & (F.col("batch_id") < batch_id) & F.col("day").isin(days))
+                            .join(again, CANDLE_KEY, "left_semi"))
+            left_open = candles().where(~F.col("closed") & (F.col("batch_id") == batch_id - 1)).select(*PARTIAL)
+            found = found.unionByName(emitted).unionByName(left_open)
+        if len(times) > 1 or any(60 % TIMEFRAME_MINUTES[label] for label in intervals):
+            found = merge_candles(found).withColumn("day", day).hint("rebalance", "day")
         closed = F.col("open_time") + duration_ms("interval") <= max(times) - late
-        (merge_candles(added.unionByName(emitted).unionByName(left_open)).withColumns({"closed": closed, "day": day})
-         .repartition("closed", "day").write.mode("overwrite").partitionBy("closed", "day").parquet(f"{out}/candles/batch_id={batch_id}"))
+        (found.withColumns({"closed": closed, "day": day})
+         .write.mode("overwrite").partitionBy("closed", "day").parquet(f"{out}/candles/batch_id={batch_id}"))
         (spark.createDataFrame([(max(times),)], "newest long").coalesce(1)
          .write.mode("overwrite").parquet(f"{out}/seen/batch_id={batch_id}"))
 
@@ -112,7 +118,12 @@ def run_candles(spark: SparkSession, source: str, out: str, checkpoint: str,
     found = candles()
     last_batch = found.agg(F.max("batch_id")).first()[0]
     still_open = found.where(~F.col("closed") & (F.col("batch_id") == F.lit(last_batch)))
-    return _last(found.where("closed")).unionByName(still_open.select(*PARTIAL)).select(*CANDLE_COLUMNS)
+    closed = found.where("closed")
+    # Only on days that several batches closed candles of can a candle have several emissions.
+    batches = closed.select("day", "batch_id").distinct().groupBy("day").count().where("count > 1")
+    days = [r["day"] for r in batches.collect()]
+    once = closed.where(~F.col("day").isin(days)).select(*PARTIAL)
+    return once.unionByName(_last(closed.where(F.col("day").isin(days)))).unionByName(still_open.select(*PARTIAL)).select(*CANDLE_COLUMNS)
 
 
 def _last(emissions: DataFrame) -> DataFrame:
