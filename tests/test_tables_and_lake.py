@@ -9,6 +9,7 @@ import os
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.frames import assert_same_rows
 from wickline.jobs import alerts, indicators, ingest, lake, sources
@@ -49,6 +50,22 @@ def test_lake_keeps_nan_apart_from_null_and_columns_of_single_files(spark):
     assert sorted(r["extra"] or 0 for r in back.collect()) == [0, 0, 0, 7, 7, 7]
 
 
+def test_lake_scan_with_known_columns_reads_the_same_rows(spark):
+    root = tempfile.mkdtemp(prefix="wickline-lake-")
+    rows = spark.createDataFrame([("A", "1d", k * 86_400_000, float(k), float("nan") if k % 2 else None) for k in range(5)],
+                                 "symbol string, interval string, open_time long, close double, rsi double")
+    L.write_lake(rows, root)
+    L.write_lake(rows.drop("rsi").withColumn("symbol", F.lit("B C")), root)
+    plain = L.scan_lake(spark, root)
+    schema = T.StructType([f for f in plain.schema.fields if f.name in ("open_time", "close", "rsi")])
+    known = L.scan_lake(spark, root, file_schema=schema)
+    assert [r["datetime"] for r in known.collect()] == sorted(r["datetime"] for r in plain.collect())
+    columns = ["interval", "open_time", "close", "rsi", "year", "month", "day", "datetime", "hour", "minute"]
+    assert_same_rows(known.where("symbol = 'A'").select(columns).toPandas(), plain.where("symbol = 'A'").select(columns).toPandas())
+    assert known.where("symbol = 'B C' and rsi is null").count() == 5
+    assert L.scan_lake(spark, root, "B C", "1d", 1970, 1, 3, file_schema=schema).count() == 1
+
+
 def test_lake_scan_without_match_is_empty(spark, sf0001):
     from wickline.jobs.lake import LAKE_SCAN
     root = tempfile.mkdtemp(prefix="wickline-lake-empty-")
