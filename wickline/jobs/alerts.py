@@ -13,8 +13,8 @@ from wickline.functions.timeutil import DEFAULT_ZONE
 from wickline.jobs.common import DEFAULT_AS_OF, stored_candles
 from wickline.operators.indicators import adx, rsi_lookback
 from wickline.operators.outcomes import HORIZONS, mean_outcomes, outcomes
-from wickline.operators.stored import KEY, newest, oversold, screen
-from wickline.operators.ticks import candles_from_ticks
+from wickline.operators.stored import KEY, oversold, screen
+from wickline.operators.ticks import candles_from_ticks, recent_trades
 from wickline.plans import alerts as A
 from wickline.plans.equities import equity_alerts as oversold_equities
 from wickline.session import state_dir
@@ -130,7 +130,7 @@ def tick_rsi_alerts(spark: SparkSession, tables_dir: str, as_of: int = DEFAULT_A
                     threshold: float = 30.0, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The alert rule straight on raw trades: candles, 28-close RSI, second-newest closed candle."""
     # The second-newest candle's RSI looks back ``lookback`` candles and no further.
-    candles = newest(candles_from_ticks(read_table(spark, tables_dir, "trades"), [interval]), lookback + 1)
+    candles = candles_from_ticks(recent_trades(read_table(spark, tables_dir, "trades"), interval, lookback + 1), [interval])
     rated = rsi_lookback(candles, period, lookback, keep=["close"]) \
         .withColumn("local_time", F.lit(None).cast("string"))
     return A.rsi_alerts(rated, read_table(spark, tables_dir, "alert_log"), as_of, threshold, zone)
