@@ -107,6 +107,15 @@ def test_pieces_encode_like_whole_texts():
         assert part.tolist() == [*found.ids, 2], text
 
 
+def test_an_accented_word_is_encoded_once_whatever_mark_follows():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text, encoder = "un été, un été. un été! 3 ×. 4 ÷, 5", tokens.Encoder(path)
+    ids, _ = encoder.encode(pa.array([text], pa.large_string()), 2)
+    assert ids.tolist() == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 2]
+    assert [piece for piece in encoder.known if "été" in piece] == [" été"]
+
+
 def test_temperature_meets_its_target():
     words = np.array([1000.0, 100.0, 10.0])
     w = mixing.temperature_weights(words, words.sum(), entropy=0.7, repeats=100)

@@ -31,6 +31,23 @@ def _frequent_pairs(keys: np.ndarray, least: int, most: int) -> np.ndarray:
     return np.sort(keys[starts[often]])
 
 
+def _pair_numbers(parts: np.ndarray, symbols: np.ndarray, n_symbols: int) -> np.ndarray:
+    """Which of the pairs ``parts`` each symbol forms with the next one; -1 for none.
+
+    A table has a row for every left part and a column for every right part;
+    its first row and column stand for all other symbols.
+    """
+    place = np.zeros((2, n_symbols), dtype=np.int32)
+    sizes = []
+    for side in (0, 1):
+        different = np.unique(parts[:, side])
+        place[side, different] = np.arange(1, len(different) + 1)
+        sizes.append(len(different) + 1)
+    table = np.full(sizes, -1, dtype=np.int32)
+    table[place[0, parts[:, 0]], place[1, parts[:, 1]]] = np.arange(len(parts))
+    return table.ravel()[place[0][symbols[:-1]] * np.int32(sizes[1]) + place[1][symbols[1:]]]
+
+
 def compress(ids: np.ndarray, ends: np.ndarray, rounds: int = 6, least: int = 8,
              pairs: int = 4096) -> tuple[np.ndarray, np.ndarray, Grammar]:
     """Compress ``ids`` (uint32), whose documents end after the positions in ``ends``.
@@ -50,16 +67,14 @@ def compress(ids: np.ndarray, ends: np.ndarray, rounds: int = 6, least: int = 8,
         chosen = _frequent_pairs(keys[~last[:-1]], least, pairs)
         if not len(chosen):
             break
-        is_left = np.zeros(len(lengths), dtype=bool)
-        is_left[chosen >> 32] = True
-        at = np.flatnonzero(is_left[symbols[:-1]] & ~last[:-1])
-        rank = np.minimum(np.searchsorted(chosen, keys[at]), len(chosen) - 1)
-        hit = chosen[rank] == keys[at]
-        at, rank = at[hit], rank[hit]
+        parts = np.stack([chosen >> 32, chosen & 0xFFFFFFFF], axis=1)
+        pair = _pair_numbers(parts, symbols, len(lengths))
+        pair[last[:-1]] = -1
+        at = np.flatnonzero(pair >= 0)
+        rank = pair[at]
         run = np.append(True, np.diff(at) != 1)  # in a run of overlapping pairs every second one is taken
         taken = (at - at[np.flatnonzero(run)][np.cumsum(run) - 1]) % 2 == 0
         at, rank = at[taken], rank[taken]
-        parts = np.stack([chosen >> 32, chosen & 0xFFFFFFFF], axis=1)
         symbols[at] = len(lengths) + rank
         last[at] = last[at + 1]
         keep = np.ones(len(symbols), dtype=bool)

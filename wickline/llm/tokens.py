@@ -6,6 +6,8 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain, repeat
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,9 @@ def _byte_letters() -> dict[int, str]:
 
 _BYTE_LETTERS = _byte_letters()
 
+#: One Latin word, perhaps with the space before it: nothing to split, only to merge.
+_WORD = re.compile("[ ]?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+").fullmatch
+
 #: A space starts a new piece unless white space may follow it; the lead bytes
 #: C2, E1, E2 and E3 begin all white space outside ASCII.
 _STARTS_PIECE = np.zeros(256, dtype=bool)
@@ -61,30 +66,38 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.added = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
-        self.known: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no pieces: ``known`` numbers them, and piece k has ``ids[starts[k]:starts[k + 1]]``."""
+        self.known: dict[str, int] = {}
+        self.ids, self.starts = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
         self.held = 0
 
-    def _ids(self, pieces: list[str]) -> list[bytes]:
+    def _numbers(self, pieces: list[str]) -> np.ndarray:
+        """The numbers of some different pieces; new ones are encoded first."""
         if self.held > REMEMBERED:
-            self.known.clear()
-            self.held = 0
-        before = len(self.known)
-        new = []
-        for piece in pieces:
-            if piece in self.known:
-                continue
-            word = piece[1:] if piece[:1] == " " else piece
-            if word.isalpha() and max(word) < "\u0250" and piece not in self.added:  # one Latin word: nothing to split, only to merge
-                letters = piece.encode("utf-8").decode("latin-1").translate(_BYTE_LETTERS)
-                self.known[piece] = np.array([t.id for t in self.model.tokenize(letters)], dtype=np.uint32).tobytes()
-            else:
-                new.append(piece)
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
-            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, dtype=np.uint32).tobytes()
-        self.held += 200 * (len(self.known) - before) + 8 * sum(map(len, new))
-        return [self.known[p] for p in pieces]
+            self._forget()
+        found = np.fromiter(map(self.known.get, pieces, repeat(-1)), dtype=np.int64, count=len(pieces))
+        new = np.flatnonzero(found < 0)
+        is_word = np.array([_WORD(pieces[k]) is not None and pieces[k] not in self.added for k in new.tolist()], dtype=bool)
+        words, others = ([pieces[k] for k in new[kind].tolist()] for kind in (is_word, ~is_word))
+        letters = "\n".join(words).encode("utf-8").decode("latin-1").translate(_BYTE_LETTERS).split(_BYTE_LETTERS[10])
+        for at in range(0, len(words), 10_000):
+            coded = list(map(self.model.tokenize, letters[at:at + 10_000]))
+            self._remember(words[at:at + 10_000], coded, map(attrgetter("id"), chain.from_iterable(coded)))
+        for at in range(0, len(others), 10_000):
+            coded = [e.ids for e in self.tokenizer.encode_batch_fast(others[at:at + 10_000], add_special_tokens=False)]
+            self._remember(others[at:at + 10_000], coded, chain.from_iterable(coded))
+        found[np.concatenate([new[is_word], new[~is_word]])] = np.arange(len(self.known) - len(new), len(self.known))
+        return found
+
+    def _remember(self, pieces: list[str], coded: list[list], ids: Iterator[int]) -> None:
+        """Number new pieces; ``coded`` has as many entries for each as it has ids."""
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
+        self.ids = np.append(self.ids, np.fromiter(ids, dtype=np.uint32))
+        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(np.fromiter(map(len, coded), dtype=np.int64)))
+        self.held += 200 * len(pieces) + 8 * sum(map(len, pieces))
 
     def _added_tokens(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
         """Start and end of every added token that stands within one text; the longest counts where several start."""
@@ -105,7 +118,9 @@ class Encoder:
             word[[a for a, _ in added] + offsets[offsets < len(data)].tolist()] = False  # a text ends before these
             line = (data[:-1] == 10) & word[1:]
             cut[:-2] = ((data[:-1] == 32) & word[1:]) | line
-            cut[1:-1] |= line | (_LETTER[data[:-1]] & _MARK[data[1:]])
+            letter = _LETTER[data]
+            letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)  # U+00C0 to U+00FF without two signs
+            cut[1:-1] |= line | (letter[:-1] & _MARK[data[1:]])
             for a, b in added:
                 cut[a:b] = False
                 cut[[a, b]] = True
@@ -113,13 +128,11 @@ class Encoder:
         bounds = np.flatnonzero(cut)
         pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data))
         coded = pieces.dictionary_encode()
-        which = coded.indices.to_numpy()
-        ids = self._ids(coded.dictionary.to_pylist())
-        size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
-        flat, start = np.frombuffer(b"".join(ids), dtype=np.uint32), np.cumsum(size) - size
-        n = size[which]
+        which = self._numbers(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy()]
+        start = self.starts[which]
+        n = self.starts[which + 1] - start
         upto = np.append(0, np.cumsum(n))
-        tokens = flat[np.repeat(start[which] - upto[:-1], n) + np.arange(upto[-1])]
+        tokens = self.ids[np.repeat(start - upto[:-1], n) + np.arange(upto[-1])]
         ends = upto[np.searchsorted(bounds, offsets[1:])]
         return np.insert(tokens, ends, end_id).astype(np.uint32), ends + np.arange(1, len(ends) + 1)
 
