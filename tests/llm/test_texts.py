@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import string
 import zlib
 
 import numpy as np
@@ -78,6 +79,14 @@ def test_grammar_round_trip():
     assert (upto[doc_ends - 1] == ends).all()
 
 
+def test_grammar_of_many_different_ids():
+    ids = np.concatenate([np.arange(70_000), np.tile(np.arange(69_990, 70_000), 50)]).astype(np.uint32)
+    symbols, doc_ends, grammar = repair.compress(ids, np.array([5, len(ids)]))
+    assert len(symbols) < 70_100 and doc_ends.tolist() == [5, len(symbols)]
+    assert (repair.expand(symbols, grammar) == ids).all()
+    assert repair.expand(symbols[:0], grammar).tolist() == []
+
+
 def test_token_files(odd_docs, odd_texts, no_docs, spark, tmp_path):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -116,6 +125,21 @@ def test_an_accented_word_is_encoded_once_whatever_mark_follows():
     assert [piece for piece in encoder.known if "été" in piece] == [" été"]
 
 
+def test_a_word_is_encoded_once_before_any_sign():
+    from tokenizers import Tokenizer
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), random.Random(7)
+    signs = string.punctuation.replace("'", "")
+    texts = ["".join(f" quay{sign}" for sign in signs)]
+    encoder = tokens.Encoder(path)
+    encoder.encode(pa.array(texts, pa.large_string()), 2)
+    assert [piece for piece in encoder.known if "quay" in piece] == [" quay"]
+    parts = [*string.punctuation, "quay", "s", "é", "ß", " ", " ", "\n", "7"]
+    texts += ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(20_000)]
+    ids, ends = encoder.encode(pa.array(texts, pa.large_string()), 2)
+    for text, found, part in zip(texts, Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False), np.split(ids, ends)):
+        assert part.tolist() == [*found.ids, 2], text
+
+
 def test_temperature_meets_its_target():
     words = np.array([1000.0, 100.0, 10.0])
     w = mixing.temperature_weights(words, words.sum(), entropy=0.7, repeats=100)

@@ -86,6 +86,13 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def spans(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The spans ``values[start:start + length]`` strung together."""
+    upto = np.cumsum(lengths)
+    total = int(upto[-1]) if len(upto) else 0
+    return values[np.repeat(starts - upto + lengths, lengths) + np.arange(total)]
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values (the finaliser of a common integer hash)."""
     h = h ^ (h >> np.uint64(33))

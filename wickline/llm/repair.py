@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from wickline.llm.common import spans
+
 
 @dataclass
 class Grammar:
@@ -23,12 +25,14 @@ class Grammar:
 
 def _frequent_pairs(keys: np.ndarray, least: int, most: int) -> np.ndarray:
     """The up to ``most`` keys that occur at least ``least`` times, sorted."""
+    if len(keys) < least:
+        return keys[:0]
     keys = np.sort(keys)
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    counts = np.diff(np.append(starts, len(keys)))
-    often = np.flatnonzero(counts >= least)
-    often = often[np.argsort(-counts[often], kind="stable")[:most]]
-    return np.sort(keys[starts[often]])
+    edge = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
+    often = keys[least - 1:] == keys[:len(keys) - least + 1]
+    starts = np.flatnonzero(edge[:-least] & often)
+    counts = np.flatnonzero(edge[least:] & often) + least - starts
+    return np.sort(keys[starts[np.argsort(-counts, kind="stable")[:most]]])
 
 
 def _pair_numbers(parts: np.ndarray, symbols: np.ndarray, n_symbols: int) -> np.ndarray:
@@ -37,15 +41,16 @@ def _pair_numbers(parts: np.ndarray, symbols: np.ndarray, n_symbols: int) -> np.
     A table has a row for every left part and a column for every right part;
     its first row and column stand for all other symbols.
     """
-    place = np.zeros((2, n_symbols), dtype=np.int32)
+    place = np.zeros((2, n_symbols), dtype=np.int64)
     sizes = []
     for side in (0, 1):
         different = np.unique(parts[:, side])
         place[side, different] = np.arange(1, len(different) + 1)
         sizes.append(len(different) + 1)
-    table = np.full(sizes, -1, dtype=np.int32)
+    table = np.full(sizes, -1, dtype=np.min_scalar_type(-len(parts)))  # a small table stays in the processor's cache
     table[place[0, parts[:, 0]], place[1, parts[:, 1]]] = np.arange(len(parts))
-    return table.ravel()[place[0][symbols[:-1]] * np.int32(sizes[1]) + place[1][symbols[1:]]]
+    place[0] *= sizes[1]
+    return table.ravel()[place[0][symbols[:-1]] + place[1][symbols[1:]]]
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, rounds: int = 6, least: int = 8,
@@ -57,46 +62,54 @@ def compress(ids: np.ndarray, ends: np.ndarray, rounds: int = 6, least: int = 8,
     the symbols, the number of symbols up to each document's end, and the
     grammar.
     """
-    symbols = ids.astype(np.int64)
-    last = np.zeros(len(ids), dtype=bool)
-    last[ends - 1] = True
     first = int(ids.max()) + 1 if len(ids) else 1
-    rules, lengths = [np.zeros((0, 2), np.int64)], np.ones(first, dtype=np.int64)
+    used = np.zeros(first, dtype=bool)
+    used[ids] = True
+    names = np.flatnonzero(used)  # symbols are numbered without gaps here, so that a pair mostly fits 32 bits
+    symbols = (np.cumsum(used) - 1)[ids]
+    rules, lengths = [np.zeros((0, 2), np.int64)], np.ones(len(names), dtype=np.int64)
     for _ in range(rounds):
-        keys = symbols[:-1] << 32 | symbols[1:]
-        chosen = _frequent_pairs(keys[~last[:-1]], least, pairs)
+        kind, bits = (np.uint32, 16) if len(names) <= 1 << 16 else (np.uint64, 32)
+        keys = symbols.astype(kind)
+        keys = keys[:-1] << kind(bits) | keys[1:]
+        across = ends[ends < len(symbols)] - 1
+        chosen = _frequent_pairs(np.delete(keys, across), least, pairs).astype(np.int64)
         if not len(chosen):
             break
-        parts = np.stack([chosen >> 32, chosen & 0xFFFFFFFF], axis=1)
-        pair = _pair_numbers(parts, symbols, len(lengths))
-        pair[last[:-1]] = -1
+        parts = np.stack([chosen >> bits, chosen & (1 << bits) - 1], axis=1)
+        pair = _pair_numbers(parts, symbols, len(names))
+        pair[across] = -1
         at = np.flatnonzero(pair >= 0)
-        rank = pair[at]
         run = np.append(True, np.diff(at) != 1)  # in a run of overlapping pairs every second one is taken
-        taken = (at - at[np.flatnonzero(run)][np.cumsum(run) - 1]) % 2 == 0
-        at, rank = at[taken], rank[taken]
-        symbols[at] = len(lengths) + rank
-        last[at] = last[at + 1]
+        at = at[(at - np.maximum.accumulate(np.where(run, at, 0))) & 1 == 0]
+        symbols[at] = pair[at].astype(np.int64) + len(names)
         keep = np.ones(len(symbols), dtype=bool)
         keep[at + 1] = False
-        symbols, last = symbols[keep], last[keep]
-        rules.append(parts)
+        symbols, ends = symbols[keep], ends - np.searchsorted(at, ends)
+        rules.append(names[parts])
+        names = np.append(names, first + sum(map(len, rules[:-1])) + np.arange(len(parts)))
         lengths = np.append(lengths, lengths[parts].sum(axis=1))
-    grammar = Grammar(first, np.concatenate(rules).astype(np.uint32), lengths[first:].astype(np.uint32))
-    return symbols.astype(np.uint32), np.flatnonzero(last) + 1, grammar
+    rules = np.concatenate(rules).astype(np.uint32)
+    grammar = Grammar(first, rules, lengths[len(lengths) - len(rules):].astype(np.uint32))
+    return names[symbols].astype(np.uint32), ends, grammar
 
 
 def expand(symbols: np.ndarray, grammar: Grammar) -> np.ndarray:
-    """The ids that a run of symbols stands for."""
-    symbols = symbols.astype(np.uint32)
-    while len(at := np.flatnonzero(symbols >= grammar.first)):
-        parts = grammar.rules[symbols[at] - grammar.first]
-        n = np.ones(len(symbols), dtype=np.int64)
+    """The ids that a run of symbols stands for; each different symbol is expanded once."""
+    number = np.zeros(grammar.first + len(grammar.rules), dtype=np.int64)
+    number[symbols] = 1
+    ids = np.flatnonzero(number).astype(np.uint32)
+    number[ids] = np.arange(len(ids))
+    sizes = expanded_lengths(ids, grammar)
+    while len(at := np.flatnonzero(ids >= grammar.first)):
+        parts = grammar.rules[ids[at] - grammar.first]
+        n = np.ones(len(ids), dtype=np.int64)
         n[at] = 2
-        symbols = np.repeat(symbols, n)
+        ids = np.repeat(ids, n)
         at = at + np.arange(len(at))
-        symbols[at], symbols[at + 1] = parts[:, 0], parts[:, 1]
-    return symbols
+        ids[at], ids[at + 1] = parts[:, 0], parts[:, 1]
+    which = number[symbols]
+    return spans(ids, (np.cumsum(sizes) - sizes)[which], sizes[which])
 
 
 def expanded_lengths(symbols: np.ndarray, grammar: Grammar) -> np.ndarray:

@@ -11,10 +11,11 @@ from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.llm.common import text_bytes, text_slices
+from wickline.llm.common import spans, text_bytes, text_slices
 from wickline.llm.repair import Grammar, compress, expand, expanded_lengths
 
 #: One row of a token file; shards are sorted by ``first_doc`` (the first document's
@@ -26,17 +27,18 @@ REMEMBERED = 200_000_000
 _encoders: dict[str, "Encoder"] = {}
 
 
-def _byte_letters() -> dict[int, str]:
+def _byte_letters() -> np.ndarray:
     """The letter that byte-level vocabularies write for each byte: itself if printable, else from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {b: chr(b) for b in printable} | {b: chr(0x100 + k) for k, b in enumerate(others)}
+    letters = np.arange(256, dtype="<u4")
+    others = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+    letters[others] = 0x100 + np.arange(len(others))
+    return letters
 
 
 _BYTE_LETTERS = _byte_letters()
 
 #: One Latin word, perhaps with the space before it: nothing to split, only to merge.
-_WORD = re.compile("[ ]?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+").fullmatch
+_WORD = "^[ ]?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+$"
 
 #: A space starts a new piece unless white space may follow it; the lead bytes
 #: C2, E1, E2 and E3 begin all white space outside ASCII.
@@ -45,7 +47,7 @@ _STARTS_PIECE[0x21:] = True
 _STARTS_PIECE[[0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = False
 _LETTER, _MARK = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
-_MARK[list(b"\n.,;:!?|)")] = True
+_MARK[list(b"\n!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")] = True  # an apostrophe can belong to a word
 
 
 class Encoder:
@@ -65,7 +67,7 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.added = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -74,15 +76,19 @@ class Encoder:
         self.ids, self.starts = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
         self.held = 0
 
-    def _numbers(self, pieces: list[str]) -> np.ndarray:
+    def _numbers(self, different: pa.Array) -> np.ndarray:
         """The numbers of some different pieces; new ones are encoded first."""
+        pieces = different.to_numpy(zero_copy_only=False).tolist()
         if self.held > REMEMBERED:
             self._forget()
         found = np.fromiter(map(self.known.get, pieces, repeat(-1)), dtype=np.int64, count=len(pieces))
         new = np.flatnonzero(found < 0)
-        is_word = np.array([_WORD(pieces[k]) is not None and pieces[k] not in self.added for k in new.tolist()], dtype=bool)
+        unseen = different.take(pa.array(new))
+        is_word = pc.and_not(pc.match_substring_regex(unseen, _WORD), pc.is_in(unseen, pa.array(self.added, unseen.type)))
+        is_word = is_word.to_numpy(zero_copy_only=False)
         words, others = ([pieces[k] for k in new[kind].tolist()] for kind in (is_word, ~is_word))
-        letters = "\n".join(words).encode("utf-8").decode("latin-1").translate(_BYTE_LETTERS).split(_BYTE_LETTERS[10])
+        letters = _BYTE_LETTERS[np.frombuffer("\n".join(words).encode("utf-8"), dtype=np.uint8)].tobytes().decode("utf-32-le")
+        letters = letters.split(chr(_BYTE_LETTERS[10]))
         for at in range(0, len(words), 10_000):
             coded = list(map(self.model.tokenize, letters[at:at + 10_000]))
             self._remember(words[at:at + 10_000], coded, map(attrgetter("id"), chain.from_iterable(coded)))
@@ -128,11 +134,11 @@ class Encoder:
         bounds = np.flatnonzero(cut)
         pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data))
         coded = pieces.dictionary_encode()
-        which = self._numbers(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy()]
+        which = self._numbers(coded.dictionary)[coded.indices.to_numpy()]
         start = self.starts[which]
         n = self.starts[which + 1] - start
         upto = np.append(0, np.cumsum(n))
-        tokens = self.ids[np.repeat(start - upto[:-1], n) + np.arange(upto[-1])]
+        tokens = spans(self.ids, start, n)
         ends = upto[np.searchsorted(bounds, offsets[1:])]
         return np.insert(tokens, ends, end_id).astype(np.uint32), ends + np.arange(1, len(ends) + 1)
 
